@@ -28,6 +28,7 @@ def local_session(app: str = "tillroll", cores: int | str = "*", shuffle_partiti
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
