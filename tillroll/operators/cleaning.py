@@ -21,8 +21,17 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_sale_date
 from tillroll.functions.money import round_half_even
-from tillroll.functions.text import clean_text, is_number, title_case, to_number
-from tillroll.sources.uploads import DATE, FIELD_PATTERN, HOURS_COLUMNS, data_lines, field, headers, long_fields
+from tillroll.functions.text import NUMBER_PATTERN, clean_text, is_number, title_case, trim_ws
+from tillroll.sources.uploads import (
+    DATE,
+    FIELD_PATTERN,
+    HOURS_COLUMNS,
+    data_lines,
+    field,
+    headers,
+    long_fields,
+    with_fields,
+)
 
 # Measure columns whose outliers are repaired and gaps imputed.
 REPAIR_COLUMNS = ["sale_amount", "quantity", "discount", "precpt", "avg_temperature"]
@@ -140,8 +149,15 @@ def filled_dates(lines: DataFrame) -> DataFrame:
 
 
 def numbers(lines: DataFrame, columns: list[str] = REPAIR_COLUMNS) -> DataFrame:
-    """Add each column as a double: the field's number, or null for junk, absence or short lines."""
-    return lines.withColumns({c: to_number(field(c)) for c in columns})
+    """Add each column as a double: the field's number, or null for junk, absence or short lines.
+
+    Built in three projections (field text, trimmed text, number) so each
+    step is evaluated once per line.
+    """
+    staged = with_fields(lines, columns, "_f_")
+    staged = staged.withColumns({f"_t_{c}": trim_ws(F.col(f"_f_{c}")) for c in columns})
+    parsed = {c: F.when(F.col(f"_t_{c}").rlike(NUMBER_PATTERN), F.col(f"_t_{c}").try_cast("double")) for c in columns}
+    return staged.withColumns(parsed).drop(*[f"_f_{c}" for c in columns], *[f"_t_{c}" for c in columns])
 
 
 def fences(nums: DataFrame, columns: list[str] = REPAIR_COLUMNS, approx_accuracy: int | None = None,
@@ -256,11 +272,12 @@ def cleaned_lines(lines: DataFrame, scale: int = 2) -> DataFrame:
     dated = filled_dates(lines)
     nums = numbers(dated)
     rep = repair(flag_outliers(nums, fences(nums)), scale=scale)
-    ids = {c: to_number(field(c)).cast("long") if c in ID_COLUMNS else to_number(field(c)) for c in
-           ID_COLUMNS + FLAG_COLUMNS}
-    text = {"city": F.when(F.array_contains("names", "city"), title_case(clean_text(field("city"))))}
-    hours = {h: F.when(F.array_contains("names", h), clean_text(field(h))) for h in HOURS_COLUMNS}
-    return rep.withColumns({**ids, **text, **hours}).withColumn("dt", F.to_date("date"))
+    plain = numbers(rep, ID_COLUMNS + FLAG_COLUMNS)
+    ids = {c: F.col(c).cast("long") for c in ID_COLUMNS}
+    texts = with_fields(plain.withColumns(ids), ["city", *HOURS_COLUMNS], "_s_")
+    tidy = {c: F.when(F.array_contains("names", c), clean_text(F.col(f"_s_{c}"))) for c in ["city", *HOURS_COLUMNS]}
+    out = texts.withColumns(tidy).withColumn("city", title_case(F.col("city")))
+    return out.drop(*[f"_s_{c}" for c in ["city", *HOURS_COLUMNS]]).withColumn("dt", F.to_date("date"))
 
 
 def first_copies(cleaned: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import normalize_name, null_if_missing
+from tillroll.sources.tables import spread
 
 # One CSV field: either a double-quoted run (with "" escapes) or any run
 # without commas, starting at the line start or right after a comma.
@@ -44,7 +45,7 @@ def headers(raw: DataFrame) -> DataFrame:
 
 def data_lines(raw: DataFrame) -> DataFrame:
     """Data lines (line_no >= 1) with their fields and their upload's column names."""
-    lines = raw.where(F.col("line_no") >= 1).select(
+    lines = spread(raw.where(F.col("line_no") >= 1)).select(
         "upload_id", "source_file", "received_at", "line_no", split_fields(F.col("line")).alias("fields"))
     return lines.join(headers(raw).select("upload_id", "names"), "upload_id")
 
@@ -53,7 +54,16 @@ def field(name: str, names: str = "names", fields: str = "fields") -> Column:
     """The named field of a data line: null when the upload lacks the column, the
     line is too short, or the text is a missing-value token."""
     pos = F.array_position(F.col(names), F.lit(name)).cast("int")
-    return F.when(pos > 0, null_if_missing(F.try_element_at(F.col(fields), pos)))
+    return null_if_missing(F.when(pos > 0, F.try_element_at(F.col(fields), pos)))
+
+
+def with_fields(lines: DataFrame, columns: list[str], prefix: str = "_f_") -> DataFrame:
+    """Add the named fields as columns ``<prefix><name>`` in one projection.
+
+    Later steps refer to these columns instead of repeating the lookup, so
+    every field is extracted once per line.
+    """
+    return lines.withColumns({f"{prefix}{c}": field(c) for c in columns})
 
 
 def long_fields(lines: DataFrame) -> DataFrame:
