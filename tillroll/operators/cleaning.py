@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_sale_date
+from tillroll.session import checkpointed
 from tillroll.functions.money import round_half_even
 from tillroll.functions.text import NUMBER_PATTERN, clean_text, is_number, title_case, trim_ws
 from tillroll.sources.uploads import (
@@ -266,18 +267,27 @@ def text_values(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- assembly
 
 
-def cleaned_lines(lines: DataFrame, scale: int = 2) -> DataFrame:
+def cleaned_lines(lines: DataFrame, scale: int = 2, checkpoint: bool = False) -> DataFrame:
     """All data lines of the given uploads with every cleaning step applied, before
-    duplicates and dateless lines are dropped (the hourly columns still present)."""
+    duplicates and dateless lines are dropped (the hourly columns still present).
+
+    The row-local work (field extraction, date parsing and fill, numbers,
+    text) is done first; with ``checkpoint`` that result is saved once to
+    the checkpoint folder, so the two per-upload statistics passes and
+    their joins read it instead of parsing the raw text again.
+    """
     dated = filled_dates(lines)
     nums = numbers(dated)
-    rep = repair(flag_outliers(nums, fences(nums)), scale=scale)
-    plain = numbers(rep, ID_COLUMNS + FLAG_COLUMNS)
+    plain = numbers(nums, ID_COLUMNS + FLAG_COLUMNS)
     ids = {c: F.col(c).cast("long") for c in ID_COLUMNS}
     texts = with_fields(plain.withColumns(ids), ["city", *HOURS_COLUMNS], "_s_")
     tidy = {c: F.when(F.array_contains("names", c), clean_text(F.col(f"_s_{c}"))) for c in ["city", *HOURS_COLUMNS]}
-    out = texts.withColumns(tidy).withColumn("city", title_case(F.col("city")))
-    return out.drop(*[f"_s_{c}" for c in ["city", *HOURS_COLUMNS]]).withColumn("dt", F.to_date("date"))
+    row_local = (texts.withColumns(tidy).withColumn("city", title_case(F.col("city")))
+                 .drop("fields", *[f"_s_{c}" for c in ["city", *HOURS_COLUMNS]])
+                 .withColumn("dt", F.to_date("date")))
+    if checkpoint:
+        row_local = checkpointed(row_local)
+    return repair(flag_outliers(row_local, fences(row_local)), scale=scale)
 
 
 def first_copies(cleaned: DataFrame) -> DataFrame:
@@ -312,9 +322,7 @@ def clean(raw: DataFrame, scale: int = 2, checkpoint: bool = False) -> tuple[Dat
     kept = latest_uploads(raw).select(F.col("kept_upload_id").alias("upload_id"))
     ok = status.where(F.col("status") == OK).select("upload_id")
     lines = data_lines(raw).join(ok, "upload_id", "left_semi").join(kept, "upload_id", "left_semi")
-    cleaned = cleaned_lines(lines, scale)
-    if checkpoint:
-        cleaned = cleaned.checkpoint(eager=True)
+    cleaned = cleaned_lines(lines, scale, checkpoint)
     firsts = first_copies(cleaned)
     rows = firsts.where(F.col("date").isNotNull()).select(*CLEANED_COLUMNS)
     rejects = cleaned.where(F.col("date").isNull()).select("upload_id", "source_file", "line_no",

@@ -104,7 +104,7 @@ def title_case_cities(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_duplicate_upload_rows(spark: SparkSession, root: str) -> DataFrame:
     """For each line of an accepted upload, the first identical cleaned line and whether it is kept."""
-    cleaned = cleaning.cleaned_lines(_ok_lines(raw_lines(spark, root)))
+    cleaned = cleaning.cleaned_lines(_ok_lines(raw_lines(spark, root)), checkpoint=True)
     return cleaning.duplicate_marks(cleaned)
 
 
@@ -119,7 +119,7 @@ def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per upload: lines read, duplicates and dateless lines dropped, rows written, values repaired."""
     raw = raw_lines(spark, root)
     status = cleaning.upload_status(raw)
-    cleaned = cleaning.cleaned_lines(_ok_lines(raw))
+    cleaned = cleaning.cleaned_lines(_ok_lines(raw), checkpoint=True)
     marks = cleaning.duplicate_marks(cleaned)
     per_line = cleaned.join(marks, ["upload_id", "line_no"])
     outliers = sum(F.col(f"{c}__was_outlier").cast("int") for c in REPAIR_COLUMNS)

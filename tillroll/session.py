@@ -60,3 +60,9 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Save ``df`` reliably to the shared checkpoint folder and cut its lineage."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
