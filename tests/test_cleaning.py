@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,8 +89,9 @@ def test_approx_fences_within_rank_error(spark):
             assert ranks and min(abs(i - q * (len(vals) - 1)) for i in ranks) <= 0.01 * len(vals) + 1
 
 
-def test_clean_uploads_matches_rules(spark):
-    root = data_dir("sf0.001")
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_clean_uploads_matches_rules(spark, folder):
+    root = data_dir(folder)
     ups, meta = bc.parsed_uploads(root)
     ok = {r[0] for r in bc.status(root) if r[2] == "ok"}
     latest = {}
@@ -114,8 +116,7 @@ def test_clean_uploads_matches_rules(spark):
                 return bc.value(f, names.index(c)) if c in names else None
 
             def num(c):
-                v = bc.number(get(c))
-                return None if v is None else v
+                return bc.number(get(c))
 
             def text(c):
                 if c not in names:
@@ -127,7 +128,7 @@ def test_clean_uploads_matches_rules(spark):
             city = text("city")
             city = None if city is None else "".join(
                 p[:1].upper() + p[1:].lower() if p[:1].isalpha() else p
-                for p in __import__("re").findall(r"[^\W\d_]+|[\W\d_]+", city))
+                for p in re.findall(r"[^\W\d_]+|[\W\d_]+", city))
             row = (uid, meta[uid][0], dates[n][2],
                    *[None if num(c) is None else int(num(c)) for c in ("product_id", "store_id", "city_id")],
                    city, *[rep[c][i][0] if c in rep else None for c in bc.REPAIR], num("holiday_flag"),
