@@ -11,7 +11,8 @@ from tillroll.plans import cleaning_jobs, document_jobs, document_sql
 SQL_JOBS = [
     (document_jobs, "report_catalog"), (document_jobs, "send_report_digest"),
     (cleaning_jobs, "latest_upload_per_file"), (cleaning_jobs, "replace_recleaned_files"),
-    (cleaning_jobs, "upload_header_variants"),
+    (cleaning_jobs, "upload_header_variants"), (document_jobs, "read_insight_files"),
+    (document_jobs, "insight_report_identity"), (document_jobs, "superseded_weekly_labels"),
 ]
 
 

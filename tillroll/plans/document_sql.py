@@ -1,4 +1,6 @@
-"""Reference SQL (DuckDB dialect) for bucket, catalog and upload-bookkeeping jobs."""
+"""Reference SQL (DuckDB dialect) for bucket, catalog, insight and upload-bookkeeping jobs."""
+
+from tillroll.plans import report_sql as _r
 
 REPORT_CATALOG = r"""
 WITH d AS (
@@ -55,3 +57,39 @@ SELECT CAST(try_strptime(seg, '%Y-%m-%d') AS DATE) AS dt, min(event_time) AS fir
        CAST(count(DISTINCT key) AS BIGINT) AS files
 FROM d WHERE regexp_full_match(seg, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(seg, '%Y-%m-%d') IS NOT NULL
 GROUP BY 1"""
+
+READ_INSIGHT_FILES = r"""
+SELECT object_key, json_extract_string(body, '$.report_type') AS report_type,
+       json_extract_string(body, '$.report_date') AS report_date,
+       json_extract_string(body, '$.generated_on') AS generated_on,
+       coalesce(json_extract_string(body, '$.llm_summary'), '') AS llm_summary
+FROM insight_files
+WHERE ends_with(object_key, '.json') AND json_valid(body) AND json_type(body) = 'OBJECT'"""
+
+INSIGHT_REPORT_IDENTITY = r"""
+WITH k AS (
+  SELECT DISTINCT url_decode(replace(object_key, '+', ' ')) AS object_key
+  FROM (SELECT DISTINCT * FROM storage_events) WHERE starts_with(event_name, 'ObjectCreated:')),
+i AS (
+  SELECT object_key, split_part(object_key, '/', 2) AS report_type,
+         replace(replace(split_part(object_key, '/', 3), 'report_', ''), '.json', '') AS report_date
+  FROM k WHERE starts_with(object_key, 'llm-insights/') AND ends_with(object_key, '.json'))
+SELECT object_key, report_type, report_date,
+       upper(left(report_type, 1)) || lower(substr(report_type, 2)) || ' Report · ' || report_date AS title,
+       'pdf-reports/' || report_type || '/Sales_' || upper(left(report_type, 1)) || lower(substr(report_type, 2))
+         || '_' || report_date || '.pdf' AS output_key
+FROM i"""
+
+SUPERSEDED_WEEKLY_LABELS = "WITH cal AS (" + _r.WEEKLY_PERIODS + r"""),
+o AS (
+  SELECT object_key, coalesce(
+           nullif(regexp_extract(object_key, '^actual-sales/weekly/actual_([^/]*)\.csv$', 1), ''),
+           nullif(regexp_extract(object_key, '^llm-insights/weekly/report_([^/]*)\.json$', 1), ''),
+           nullif(regexp_extract(object_key, '^pdf-reports/weekly/Sales_Weekly_([^/]*)\.pdf$', 1), '')) AS label
+  FROM bucket_listing),
+d AS (
+  SELECT object_key, label, CAST(try_strptime(label, '%Y-%m-%d') AS DATE) AS day FROM o
+  WHERE regexp_full_match(label, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(label, '%Y-%m-%d') IS NOT NULL)
+SELECT d.object_key, d.label, c.report_date AS current_label
+FROM d LEFT JOIN cal c ON d.day BETWEEN c.period_start AND c.period_end
+WHERE c.report_date IS NULL OR c.report_date <> d.label"""
