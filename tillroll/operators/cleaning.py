@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_sale_date
 from tillroll.session import checkpointed
+from tillroll.sources.tables import spread
 from tillroll.functions.money import round_half_even
 from tillroll.functions.text import NUMBER_PATTERN, clean_text, is_number, title_case, trim_ws
 from tillroll.sources.uploads import (
@@ -56,7 +57,7 @@ CLEANED_COLUMNS = ["upload_id", "source_file", "line_no", "date", "dt", "product
 
 def upload_status(raw: DataFrame) -> DataFrame:
     """Per upload: 'ok', or 'rejected' with the reason, and the number of data lines."""
-    lines = raw.where(F.col("line_no") >= 1).groupBy("upload_id").agg(
+    lines = spread(raw.where(F.col("line_no") >= 1)).groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.max(F.size(F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 1))).alias("widest"))
     files = raw.where(F.col("line_no") == 0).select("upload_id", "source_file")
