@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import wall_clock
 from tillroll.operators import narrative
 from tillroll.plans import narration_jobs, narration_sql, report_sql
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark
@@ -47,7 +48,7 @@ def test_insight_record_format(spark):
         [("weekly", "2024-04-10", "m", "Ünïcode “quotes” 📈\r\nline", None, 1)],
         narrative.NARRATION_SCHEMA)
     run = dt.datetime(2024, 4, 11, 9, 30, 5, 123456)
-    r = narrative.insight_records(rows, F.lit(run)).first()
+    r = narrative.insight_records(rows, wall_clock(run)).first()
     assert r.generated_on == "2024-04-11T09:30:05.123456Z"
     assert r.object_key == "llm-insights/weekly/report_2024-04-10.json"
     assert json.loads(r.record)["llm_summary"] == "Ünïcode “quotes” 📈\r\nline"

@@ -82,3 +82,8 @@ def parse_sale_date(raw: Column | str) -> Column:
     return (F.when(t.rlike(iso), iso_ts)
             .when(t.rlike(same_sep), sep_ts)
             .when(t.rlike(named) & (month > 0), named_ts))
+
+
+def wall_clock(value) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive datetime, with no time-zone conversion on the way."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

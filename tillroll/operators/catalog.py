@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import wall_clock
+
 WEEKLY_PREFIX = "pdf-reports/weekly/"
 MONTHLY_PREFIX = "pdf-reports/monthly/"
 DIGEST_SUBJECT = "Sales Report Digest"
@@ -45,7 +47,7 @@ def report_catalog(listing: DataFrame, since: _dt.datetime | None = None) -> Dat
     """Every report document (or those modified at or after ``since``), numbered in digest order."""
     docs = report_documents(listing)
     if since is not None:
-        docs = docs.where(F.col("last_modified") >= F.lit(since).cast("timestamp_ntz"))
+        docs = docs.where(F.col("last_modified") >= wall_clock(since))
     return number_entries(docs)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import wall_clock
 from tillroll.operators import bundle, narrative, periods
 from tillroll.operators.periods import MONTHLY, MODES, PERIOD_KEY, WEEKLY
 from tillroll.plans import report_run
@@ -57,7 +58,7 @@ def insight_records(spark: SparkSession, root: str) -> DataFrame:
     replies = read_table(spark, root, "model_replies")
     run_time = replies.agg(F.max("attempted_at")).first()[0]
     chosen = narrative.choose_model_reply(replies)
-    return narrative.insight_records(chosen, F.lit(run_time).cast("timestamp"))
+    return narrative.insight_records(chosen, wall_clock(run_time))
 
 
 def narrate_period_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import wall_clock
 from tillroll.operators import analyses, bundle, narrative, periods
 from tillroll.operators.periods import PERIOD_KEY
 from tillroll.plans.report_jobs import ANALYSIS_COLUMNS
@@ -106,7 +107,8 @@ def run_reports(sales: DataFrame, mode: str, out_root: str, models: Sequence[tup
     b = bundle_from_written(spark, out_root, mode, bounds)
     prompts = bundle.prompts(b).join(narrative.template_narrative(b), PERIOD_KEY)
     narrations = narrative.narrate(prompts, models, fallback="template")
-    when = F.lit(run_time) if run_time is not None else F.current_timestamp()
+    run_time = run_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    when = wall_clock(run_time)
     records = narrative.insight_records(narrations, when)
     _write_by_mode(records.select(*PERIOD_KEY, "object_key", "record"), f"{out_root}/{INSIGHT_DIR}", fmt="json")
     return read_analysis(spark, out_root, "top_sellers", mode)
