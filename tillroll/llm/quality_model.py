@@ -8,7 +8,6 @@ read on its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import spans
-from tillroll.llm.frames import documents, keyed_texts, saved
+from tillroll.llm.frames import documents
 
 FEATURES = (
     "log_words",
@@ -187,56 +186,45 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def with_text_features(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``version`` and the ``features`` of every text."""
+@F.arrow_udf("array<double>")
+def features_of(texts: pa.Array) -> pa.Array:
+    values = text_features(texts).ravel()
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(FEATURES), dtype=np.int32), values)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = text_features(batch.column("text")).ravel()
-            lists = pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(FEATURES), dtype=np.int32), values)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("version"), lists], ["doc_id", "version", "features"]
-            )
 
-    keyed = keyed_texts(docs)
-    kind = keyed.schema["doc_id"].dataType.simpleString()
-    return keyed.mapInArrow(measure, f"doc_id {kind}, version long, features array<double>")
-
-
-def train(featured: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 20_000) -> AdditiveModel:
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 20_000) -> AdditiveModel:
     """Fit on at most ``max_rows`` labelled documents that are not held out.
 
     The sample is the same in every run: the ids with the smallest hashes.
     Only its ids are broadcast and only its features reach the driver.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out("doc_id"))
-    sample = (
-        known.groupBy("doc_id").agg((F.avg(label) >= 0.5).cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    )
-    rows = featured.join(F.broadcast(sample), "doc_id").orderBy(F.xxhash64("doc_id"), "version").limit(max_rows)
-    found = rows.select("features", "label").toPandas()
-    features = np.array(found["features"].tolist(), dtype=float).reshape(len(found), len(FEATURES))
-    return fit(features, found["label"].to_numpy(dtype=float))
+    sample = known.groupBy("doc_id").agg((F.avg(label) >= 0.5).cast("int").alias("label"))
+    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    found = texts.select("doc_id", features_of("text").alias("features"), "label").orderBy(F.xxhash64("doc_id", "features")).limit(max_rows)
+    rows = found.select("features", "label").toPandas()
+    features = np.array(rows["features"].tolist(), dtype=float).reshape(len(rows), len(FEATURES))
+    return fit(features, rows["label"].to_numpy(dtype=float))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
-    """``doc_id, version, score`` for every row of ``docs``; the score is the probability of quality label 1.
+def with_scores(docs: DataFrame, model: AdditiveModel, score_col: str = "score") -> DataFrame:
+    """``docs`` with the probability of the positive label in ``score_col`` (a column of that name is replaced).
 
     Only the text enters a score.  Missing and empty texts are scored as texts without words.
     """
-    featured = saved(with_text_features(docs), "text-features")
-    model = train(featured, labels, max_rows=max_rows)
 
-    @F.pandas_udf("double")
-    def scores(features: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(np.stack(features)) if len(features) else [], dtype="float64")
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(text_features(texts)))
 
-    return featured.select("doc_id", "version", scores("features").alias("score"))
+    return docs.withColumn(score_col, scores("text"))
 
 
 def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality score and predicted label of every document, learned from the labelled part of the corpus."""
-    scored = score_documents(documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
-    return scored.select(
+    docs = documents(spark, root).select("doc_id", "text")
+    model = train(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    return with_scores(docs, model).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
