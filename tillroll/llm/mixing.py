@@ -63,7 +63,7 @@ def mix(
     labels: Mapping[str, Column],
     weight: Column,
     targets: Mapping[str, Mapping[str, float]] | None = None,
-    evenness: float = 0.3,
+    evenness: float = 0.1,
     least_share: float = 0.01,
     seed: int = 17,
 ) -> DataFrame:

@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from tillroll.llm import spans
 from tillroll.llm.frames import documents
@@ -186,7 +187,7 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(ArrayType(DoubleType()))
 def features_of(texts: pa.Array) -> pa.Array:
     values = text_features(texts).ravel()
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(FEATURES), dtype=np.int32), values)
