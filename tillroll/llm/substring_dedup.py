@@ -24,7 +24,7 @@ from tillroll.llm.near_dedup import STEPS
 
 BUCKET_BYTES = 4 << 20
 LAST = np.iinfo(np.int64).max
-RUNS = "bucket int, docs array<long>, versions array<long>, firsts array<int>, sizes array<int>, n_bytes long, packed binary"
+RUNS = "bucket int, docs array<long>, versions array<int>, firsts array<int>, sizes array<int>, n_bytes long, packed binary"
 
 
 def _minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -79,7 +79,7 @@ def _packed_runs(docs: DataFrame, width: int, buckets: int) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd")
+        codec = pa.Codec("zstd", compression_level=3)
         for batch in batches:
             ids = batch.column("doc_id").fill_null(LAST).to_numpy(zero_copy_only=False)
             versions = batch.column("version").to_numpy()
@@ -170,7 +170,7 @@ def repeated_spans(docs: DataFrame, width: int = 13) -> DataFrame:
             )
 
     runs = _packed_runs(docs, width, buckets).repartition("bucket").sortWithinPartitions("bucket")
-    found = runs.mapInArrow(find, "doc_id long, version long, start int, end int")
+    found = runs.mapInArrow(find, "doc_id long, version int, start int, end int")
     return found.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
@@ -183,7 +183,8 @@ def without_repeated_spans(docs: DataFrame, width: int = 13) -> DataFrame:
     others, and rows with equal ids never remove each other's words.  Missing
     texts have no words.
     """
-    keyed = keyed_texts(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
+    # Every run carries the version, which only has to tell apart texts of equal id, so a short hash does.
+    keyed = keyed_texts(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text")
     found = repeated_spans(keyed, width)
     joined = keyed.join(found, same_document(keyed, found), "left").select(keyed["doc_id"], keyed["version"], "text", "spans.start", "spans.end")
 
@@ -208,7 +209,7 @@ def without_repeated_spans(docs: DataFrame, width: int = 13) -> DataFrame:
                 ["doc_id", "version", "n_words", "n_removed", "text"],
             )
 
-    return joined.mapInArrow(cut, "doc_id long, version long, n_words long, n_removed long, text string")
+    return joined.mapInArrow(cut, "doc_id long, version int, n_words long, n_removed long, text string")
 
 
 def document_substring_dedup(spark: SparkSession, root: str) -> DataFrame:
