@@ -130,7 +130,7 @@ def test_clean_uploads_matches_rules(spark, folder):
                 p[:1].upper() + p[1:].lower() if p[:1].isalpha() else p
                 for p in re.findall(r"[^\W\d_]+|[\W\d_]+", city))
             row = (uid, meta[uid][0], dates[n][2],
-                   *[None if num(c) is None else int(num(c)) for c in ("product_id", "store_id", "city_id")],
+                   *[num(c) for c in ("product_id", "store_id", "city_id")],
                    city, *[rep[c][i][0] if c in rep else None for c in bc.REPAIR], num("holiday_flag"),
                    text("hours_sale"), text("hours_stock_status"))
             if row not in seen:
@@ -138,6 +138,7 @@ def test_clean_uploads_matches_rules(spark, folder):
         for row, n in seen.items():
             if row[2] is not None:
                 uid_, src, date, p, s, c, city, sa, q, d, pr, t, hf = row[:13]
+                p, s, c = (int(x) if x is not None and x == int(x) else None for x in (p, s, c))
                 want.append((uid_, src, n, date, date.date(), p, s, c, city, sa, q, d, hf, pr, t))
     got = rows_of_spark(cleaning_jobs.clean_uploads(spark, root))
     assert got == _sorted(want)
@@ -159,6 +160,8 @@ def test_split_fields_quotes(spark):
     ("05.04.2024", dt.datetime(2024, 5, 4)),
     ("Apr 5, 2024", dt.datetime(2024, 4, 5)),
     ("APR 5, 2024", dt.datetime(2024, 4, 5)),
+    ("2024-04-05 13:20:59", dt.datetime(2024, 4, 5, 13, 20, 59)),
+    ("2024-04-05 13:20:60", None), ("0000-04-05", None), ("1/1/0000", None),
     ("2024-13-45", None), ("2023-02-30", None), ("not a date", None), ("??", None), ("April 2024", None),
     ("5", None), (None, None),
 ])
@@ -182,3 +185,31 @@ def test_fill_down_crosses_blocks(spark):
     got = {r.line_no: r.date for r in cleaning.fill_down(df, "upload_id", "line_no", "parsed", "date",
                                                          block_lines=4).collect()}
     assert got[1] is None and all(got[n] == dt.datetime(2024, 1, 1) for n in range(2, 13))
+
+
+def test_long_quoted_field(spark):
+    long = 'a, ""b""' * 20_000
+    row = spark.createDataFrame([(f'x,"{long}",y',)], "line string").select(split_fields(F.col("line")).alias("f")).first()
+    assert row.f == ["x", long.replace('""', '"'), "y"]
+
+
+def _upload(*lines):
+    """One made-up upload with the given text lines."""
+    at = dt.datetime(2024, 1, 1)
+    return [(1, "raw_a.csv", at, i, line) for i, line in enumerate(lines)]
+
+
+UPLOAD = "upload_id bigint, source_file string, received_at timestamp_ntz, line_no bigint, line string"
+
+
+def test_ids_are_whole_numbers_and_compared_as_read(spark):
+    raw = spark.createDataFrame(
+        _upload("dt,product_id", "2024-01-01,12.2", "2024-01-01,12.7", "2024-01-01,1e30", "2024-01-01,12.0", "2024-01-01,12"), UPLOAD)
+    rows, _, _ = cleaning.clean(raw)
+    assert sorted((r.line_no, r.product_id) for r in rows.collect()) == [(1, None), (2, None), (3, None), (4, 12)]
+
+
+def test_endless_number_is_junk(spark):
+    raw = spark.createDataFrame(_upload("dt,quantity", *[f"2024-01-01,{q}" for q in (1, 2, 3, 4, "1e999")]), UPLOAD)
+    rows, _, _ = cleaning.clean(raw)
+    assert sorted(r.quantity for r in rows.collect()) == [1, 2, 2.5, 3, 4]

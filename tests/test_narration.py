@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import wall_clock
-from tillroll.operators import narrative
-from tillroll.plans import narration_jobs, narration_sql, report_sql
+from tillroll.operators import bundle, narrative
+from tillroll.plans import document_jobs, narration_jobs, narration_sql, report_run, report_sql
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark
 
 
@@ -79,3 +79,28 @@ def test_template_is_last_resort(spark):
                                     "report_type string, report_date string, prompt string, template string")
     got = narrative.narrate(prompts, [("a", _fail)], fallback="template").first()
     assert (got.model, got.llm_summary, got.error) == (narrative.TEMPLATE_MODEL, "### Executive Summary", None)
+
+
+def test_money_is_written_out(spark):
+    # Made-up bundle of one period with a large total.
+    sales = spark.createDataFrame(
+        [("2024-01-01", i, 1, 1, 12345678.5 / i, 0.0, 0.0, 0.0, 20.0) for i in range(1, 11)],
+        "dt string, product_id bigint, store_id bigint, city_id bigint, sale_amount double, discount double, "
+        "holiday_flag double, precpt double, avg_temperature double")
+    gathered = bundle.period_bundle(sales, "weekly")
+    texts = [bundle.prompts(gathered).first().prompt, narrative.template_narrative(gathered).first().template,
+             bundle.markdown_tables(gathered).where("section = 'top_sellers'").first().markdown]
+    for text in texts:
+        assert "12345678.50" in text and "E7" not in text
+    assert all(f"- Product {i} sold " in texts[1] for i in range(1, 11))
+
+
+def test_saved_insights_lead_to_outlines(spark, tmp_path):
+    sales = spark.read.parquet(data_dir("sf0.001") + "/cleaned_sales.parquet")
+    out = str(tmp_path)
+    top = report_run.run_reports(sales, "monthly", out)
+    files = report_run.read_written_insights(spark, out)
+    summary = document_jobs.write_outlines(files, f"{out}/outlines")
+    periods = {r.report_date for r in top.select("report_date").distinct().collect()}
+    assert {r.report_date for r in summary.where("outline_lines > 5").collect()} == periods
+    assert spark.read.parquet(f"{out}/outlines/unreadable").count() == 0

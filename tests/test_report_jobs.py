@@ -13,6 +13,7 @@ JOBS = [
     "discount_impact_weekly", "discount_impact_monthly", "sales_by_city_weekly", "sales_by_city_monthly",
     "store_day_reach_weekly", "store_day_reach_monthly", "sales_date_range", "valid_sales_days",
     "weekly_periods", "monthly_periods", "skipped_periods", "late_rows_by_period",
+    "period_comparison", "report_rerun_plan",
 ]
 
 

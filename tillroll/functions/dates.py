@@ -37,12 +37,13 @@ def _int(c: Column) -> Column:
 def _ts(y: Column, m: Column, d: Column, hh: Column | None = None, mi: Column | None = None,
         ss: Column | None = None) -> Column:
     zero = F.lit(0)
-    return F.try_make_timestamp_ntz(
+    stamp = F.try_make_timestamp_ntz(
         years=y, months=m, days=d,
         hours=zero if hh is None else hh,
         mins=zero if mi is None else mi,
         secs=zero.cast("decimal(16,6)") if ss is None else ss.cast("decimal(16,6)"),
     )
+    return F.when(y > 0, stamp)
 
 
 def parse_sale_date(raw: Column | str) -> Column:
@@ -58,7 +59,7 @@ def parse_sale_date(raw: Column | str) -> Column:
     c = F.col(raw) if isinstance(raw, str) else raw
     t = trim_ws(c)
 
-    iso = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
+    iso = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):([0-5]\d))?$"
     iso_ts = _ts(
         _int(F.regexp_extract(t, iso, 1)), _int(F.regexp_extract(t, iso, 2)), _int(F.regexp_extract(t, iso, 3)),
         F.coalesce(_int(F.nullif(F.regexp_extract(t, iso, 4), F.lit(""))), F.lit(0)),

@@ -51,6 +51,11 @@ def money_avg(c: Column | str, scale: int = 2) -> Column:
     return rounded_mean(F.sum(cents), F.count(cents), scale)
 
 
+def money_text(c: Column | str, scale: int = 2) -> Column:
+    """The value written out with ``scale`` decimals, never in scientific notation."""
+    return F.coalesce(_col(c).try_cast(f"decimal(38,{scale})").cast("string"), _col(c).cast("string"))
+
+
 def round_half_even(c: Column | str, scale: int = 2) -> Column:
     """rint(v * 10**scale) / 10**scale on binary doubles, the cleaning rounding."""
     factor = F.lit(float(10**scale))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import money_text
 from tillroll.operators import analyses, periods
 from tillroll.operators.periods import PERIOD_KEY
 
@@ -27,15 +28,17 @@ SECTIONS: dict[str, list[str]] = {
     "store_day_reach": ["rank", "product_id", "product_days"],
 }
 
-# Headings the prompt uses for each section, in bundle order.
-SECTION_TITLES = {
-    "top_sellers": "Top-selling products",
-    "holiday_sales": "Holiday and non-holiday sales",
-    "weather_impact": "Weather influence",
-    "weekly_trend": "Weekly trend",
-    "discount_impact": "Discount impact",
-    "sales_by_city": "Sales by city",
-    "store_day_reach": "Products by store-days with sales",
+MONEY_FIELDS = {"total_sales", "avg_sales"}
+
+# What a reader learns from each section; the prompt puts it above the table.
+SECTION_NOTES = {
+    "top_sellers": "Products ranked by what they brought in",
+    "holiday_sales": "Average value of one sale, holidays against other days",
+    "weather_impact": "Average value of one sale by rain and temperature",
+    "weekly_trend": "Takings per calendar week; a week cut by the period has fewer days_covered",
+    "discount_impact": "Average value of one sale by size of the discount",
+    "sales_by_city": "Cities ranked by what they brought in",
+    "store_day_reach": "Products ranked by the number of stores and days on which they sold",
 }
 
 
@@ -50,8 +53,13 @@ def period_bundle(sales: DataFrame, mode: str, bounds: periods.Bounds | None = N
     """One row per non-empty period: its bounds and the seven analyses as arrays."""
     bounds = bounds or periods.collect_bounds(sales)
     rows = periods.period_rows(sales, mode, bounds)
-    nested = {name: nest(fn(rows), name) for name, fn in analyses.ANALYSES.items()}
-    cal = periods.period_calendar(sales.sparkSession, mode, bounds).select(*PERIOD_KEY, "period_start", "period_end")
+    return gathered({name: fn(rows) for name, fn in analyses.ANALYSES.items()}, mode, bounds)
+
+
+def gathered(results: dict[str, DataFrame], mode: str, bounds: periods.Bounds) -> DataFrame:
+    """One row per non-empty period from the seven analysis results."""
+    nested = {name: nest(result, name) for name, result in results.items()}
+    cal = periods.period_calendar(nested["top_sellers"].sparkSession, mode, bounds).select(*PERIOD_KEY, "period_start", "period_end")
     # Every valid row belongs to some product group, so a period is non-empty
     # exactly when it has top sellers.
     out = cal.join(nested["top_sellers"], PERIOD_KEY, "inner")
@@ -64,8 +72,10 @@ def period_bundle(sales: DataFrame, mode: str, bounds: periods.Bounds | None = N
     )
 
 
-def _cell(c: Column) -> Column:
-    return F.coalesce(c.cast("string"), F.lit(""))
+def cell_text(element: Column, field: str, missing: str = "") -> Column:
+    """A field of an analysis row as text, money with two decimals."""
+    text = money_text(element[field]) if field in MONEY_FIELDS else element[field].cast("string")
+    return F.coalesce(text, F.lit(missing))
 
 
 def markdown_block(array_col: str, fields: list[str]) -> Column:
@@ -73,7 +83,7 @@ def markdown_block(array_col: str, fields: list[str]) -> Column:
     header = F.lit("| " + " | ".join(fields) + " |")
     lines = F.transform(
         F.col(array_col),
-        lambda e: F.concat(F.lit("| "), F.concat_ws(" | ", *[_cell(e[f]) for f in fields]), F.lit(" |")),
+        lambda e: F.concat(F.lit("| "), F.concat_ws(" | ", *[cell_text(e, f) for f in fields]), F.lit(" |")),
     )
     return F.array_join(F.concat(F.array(header), lines), "\n")
 
@@ -89,26 +99,29 @@ def markdown_tables(bundle: DataFrame) -> DataFrame:
             .select(*PERIOD_KEY, "s.section_no", "s.section", "s.markdown"))
 
 
-PROMPT_INTRO = (
-    "You are a retail business analyst. Write a %s sales performance report for the period "
-    "%s to %s (label %s) using only the tables below. Do not invent products, cities, "
-    "figures or trends that the tables do not show."
-)
-PROMPT_TASK = (
-    "Structure the report as: Executive Summary (two or three sentences); Sales Highlights (bullets on "
-    "products, cities and the weekly trend); Consumer Behavior (bullets on store-day reach and product "
-    "preferences); External Influences (bullets on weather, holidays and discounts); Strategic "
-    "Recommendations (actions supported by the data). Weekly trend rows give days_covered, so compare "
-    "partial weeks per day. Use plain business language and be concise."
-)
+PROMPT_OPENING = """\
+Below are seven tables on one %s period of a retail chain, %s up to and including %s (report %s).
+Store managers will read your text to decide what to order and promote next. They do not see the tables."""
+
+PROMPT_RULES = """\
+Use these headings, in this order:
+### Executive Summary
+### Sales Highlights
+### Consumer Behavior
+### External Influences
+### Strategic Recommendations
+
+Every number and name in the text has to appear in a table above or follow from one by plain arithmetic; \
+where a table is empty, leave its subject out. Weeks of unequal days_covered compare by sales per day. \
+A recommendation names the table row that supports it. Stay under 400 words."""
 
 
 def prompts(bundle: DataFrame) -> DataFrame:
     """The model prompt of each non-empty period, built from its mode and seven tables."""
-    intro = F.format_string(PROMPT_INTRO, F.col("report_type"), F.col("period_start").cast("string"),
+    intro = F.format_string(PROMPT_OPENING, F.col("report_type"), F.col("period_start").cast("string"),
                             F.col("period_end").cast("string"), F.col("report_date"))
-    blocks = [F.concat(F.lit(SECTION_TITLES[name] + ":\n"), markdown_block(name, fields))
+    blocks = [F.concat(F.lit(SECTION_NOTES[name] + ":\n"), markdown_block(name, fields))
               for name, fields in SECTIONS.items()]
-    text = F.concat_ws("\n\n", intro, *blocks, F.lit(PROMPT_TASK))
+    text = F.concat_ws("\n\n", intro, *blocks, F.lit(PROMPT_RULES))
     return bundle.select(*PERIOD_KEY, text.alias("prompt"))
 

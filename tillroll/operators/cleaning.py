@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_sale_date
 from tillroll.session import checkpointed
-from tillroll.sources.tables import spread
 from tillroll.functions.money import round_half_even
 from tillroll.functions.text import NUMBER_PATTERN, clean_text, is_number, title_case, trim_ws
 from tillroll.sources.uploads import (
@@ -39,6 +38,7 @@ from tillroll.sources.uploads import (
 REPAIR_COLUMNS = ["sale_amount", "quantity", "discount", "precpt", "avg_temperature"]
 # Columns kept as the field's number without repair.
 ID_COLUMNS = ["product_id", "store_id", "city_id"]
+READ_IDS = [f"{c}__read" for c in ID_COLUMNS]
 FLAG_COLUMNS = ["holiday_flag"]
 TEXT_COLUMNS = ["city"]
 IQR_FACTOR = 1.5
@@ -57,7 +57,7 @@ CLEANED_COLUMNS = ["upload_id", "source_file", "line_no", "date", "dt", "product
 
 def upload_status(raw: DataFrame) -> DataFrame:
     """Per upload: 'ok', or 'rejected' with the reason, and the number of data lines."""
-    lines = spread(raw.where(F.col("line_no") >= 1)).groupBy("upload_id").agg(
+    lines = raw.where(F.col("line_no") >= 1).groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.max(F.size(F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 1))).alias("widest"))
     files = raw.where(F.col("line_no") == 0).select("upload_id", "source_file")
@@ -153,13 +153,16 @@ def filled_dates(lines: DataFrame) -> DataFrame:
 def numbers(lines: DataFrame, columns: list[str] = REPAIR_COLUMNS) -> DataFrame:
     """Add each column as a double: the field's number, or null for junk, absence or short lines.
 
+    A number too large for a double is junk, as it would make every quartile infinite.
+
     Built in three projections (field text, trimmed text, number) so each
     step is evaluated once per line.
     """
     staged = with_fields(lines, columns, "_f_")
     staged = staged.withColumns({f"_t_{c}": trim_ws(F.col(f"_f_{c}")) for c in columns})
     parsed = {c: F.when(F.col(f"_t_{c}").rlike(NUMBER_PATTERN), F.col(f"_t_{c}").try_cast("double")) for c in columns}
-    return staged.withColumns(parsed).drop(*[f"_f_{c}" for c in columns], *[f"_t_{c}" for c in columns])
+    finite = {c: F.when(F.abs(F.col(c)) < F.lit(float("inf")), F.col(c)) for c in columns}
+    return staged.withColumns(parsed).withColumns(finite).drop(*[f"_f_{c}" for c in columns], *[f"_t_{c}" for c in columns])
 
 
 def fences(nums: DataFrame, columns: list[str] = REPAIR_COLUMNS, approx_accuracy: int | None = None,
@@ -217,6 +220,12 @@ def fence_report(raw: DataFrame, columns: list[str] = REPAIR_COLUMNS, approx_acc
     return out.where(F.array_contains("names", F.col("r.column_name"))).select("upload_id", "r.*")
 
 
+def _exact_sum(c: Column) -> Column:
+    """Sum that does not depend on the order of rows, where all values fit a decimal; else the double sum."""
+    exact = c.try_cast("decimal(38,12)")
+    return F.when(F.count(exact) == F.count(c), F.coalesce(F.try_sum(exact).cast("double"), F.sum(c))).otherwise(F.sum(c))
+
+
 def repair(flagged: DataFrame, columns: list[str] = REPAIR_COLUMNS, scale: int = 2) -> DataFrame:
     """Replace outliers by the inlier median, fill nulls with the repaired mean, round.
 
@@ -225,7 +234,7 @@ def repair(flagged: DataFrame, columns: list[str] = REPAIR_COLUMNS, scale: int =
     aggs = []
     for c in columns:
         inlier = F.when(~F.col(f"{c}__out"), F.col(c))
-        aggs += [F.median(inlier).alias(f"{c}__median"), F.sum(inlier).alias(f"{c}__isum"),
+        aggs += [F.median(inlier).alias(f"{c}__median"), _exact_sum(inlier).alias(f"{c}__isum"),
                  F.count(inlier).alias(f"{c}__in"), F.count(F.when(F.col(f"{c}__out"), F.lit(1))).alias(f"{c}__nout")]
     stats = flagged.groupBy("upload_id").agg(*aggs)
     j = flagged.join(stats, "upload_id")
@@ -280,7 +289,9 @@ def cleaned_lines(lines: DataFrame, scale: int = 2, checkpoint: bool = False) ->
     dated = filled_dates(lines)
     nums = numbers(dated)
     plain = numbers(nums, ID_COLUMNS + FLAG_COLUMNS)
-    ids = {c: F.col(c).cast("long") for c in ID_COLUMNS}
+    # An id is a whole number; duplicates are judged on the number as read.
+    ids = {f"{c}__read": F.col(c) for c in ID_COLUMNS}
+    ids |= {c: F.when(F.col(c) == F.rint(c), F.col(c).try_cast("long")) for c in ID_COLUMNS}
     texts = with_fields(plain.withColumns(ids), ["city", *HOURS_COLUMNS], "_s_")
     tidy = {c: F.when(F.array_contains("names", c), clean_text(F.col(f"_s_{c}"))) for c in ["city", *HOURS_COLUMNS]}
     row_local = (texts.withColumns(tidy).withColumn("city", title_case(F.col("city")))
@@ -297,14 +308,14 @@ def first_copies(cleaned: DataFrame) -> DataFrame:
     A grouped aggregate on all cleaned values: repeated lines collapse
     map-side, so even an upload made of copies moves little data.
     """
-    keys = ["upload_id", "source_file", "date", "dt", *ID_COLUMNS, "city", *REPAIR_COLUMNS, *FLAG_COLUMNS,
+    keys = ["upload_id", "source_file", "date", "dt", *ID_COLUMNS, *READ_IDS, "city", *REPAIR_COLUMNS, *FLAG_COLUMNS,
             *HOURS_COLUMNS]
     return cleaned.groupBy(*keys).agg(F.min("line_no").alias("line_no"))
 
 
 def duplicate_marks(cleaned: DataFrame) -> DataFrame:
     """Per data line, the first line of its upload with the same cleaned values (nulls equal)."""
-    keys = ["upload_id", "date", *ID_COLUMNS, "city", *REPAIR_COLUMNS, *FLAG_COLUMNS, *HOURS_COLUMNS]
+    keys = ["upload_id", "date", *READ_IDS, "city", *REPAIR_COLUMNS, *FLAG_COLUMNS, *HOURS_COLUMNS]
     first = F.min("line_no").over(Window.partitionBy(*keys))
     return cleaned.select("upload_id", "line_no", first.alias("first_line_no")).withColumn(
         "kept", F.col("line_no") == F.col("first_line_no"))

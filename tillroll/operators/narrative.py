@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.bundle import cell_text
 from tillroll.operators.periods import PERIOD_KEY
 
 ALL_FAILED = "all models failed"
@@ -104,10 +105,8 @@ def narrate(prompts: DataFrame, models: Sequence[tuple[str, Model]], fallback: s
     return prompts.select(*cols).mapInPandas(run, NARRATION_SCHEMA)
 
 
-def _bullets(array_col: str, fmt: str, *fields: str, limit: int | None = None) -> Column:
-    arr = F.col(array_col) if limit is None else F.slice(F.col(array_col), 1, limit)
-    lines = F.transform(arr, lambda e: F.format_string(fmt, *[F.coalesce(e[f].cast("string"), F.lit("n/a"))
-                                                             for f in fields]))
+def _bullets(array_col: str, fmt: str, *fields: str) -> Column:
+    lines = F.transform(array_col, lambda e: F.format_string(fmt, *[cell_text(e, f, "n/a") for f in fields]))
     return F.array_join(lines, "\n")
 
 
@@ -122,20 +121,20 @@ def template_narrative(bundle: DataFrame) -> DataFrame:
     summary = F.format_string(
         "The %s report %s covers %s to %s. Product %s led with %s in sales; city %s led the cities with %s.",
         F.col("report_type"), F.col("report_date"), F.col("period_start").cast("string"),
-        F.col("period_end").cast("string"), F.coalesce(top["product_id"].cast("string"), F.lit("n/a")),
-        F.coalesce(top["total_sales"].cast("string"), F.lit("n/a")),
-        F.coalesce(city["city_id"].cast("string"), F.lit("n/a")),
-        F.coalesce(city["total_sales"].cast("string"), F.lit("n/a")))
+        F.col("period_end").cast("string"), cell_text(top, "product_id", "n/a"),
+        cell_text(top, "total_sales", "n/a"),
+        cell_text(city, "city_id", "n/a"),
+        cell_text(city, "total_sales", "n/a"))
     text = F.concat_ws(
         "\n",
         F.lit("### Executive Summary"), summary, F.lit(""),
         F.lit("### Sales Highlights"),
-        _bullets("top_sellers", "- Product %s sold %s.", "product_id", "total_sales", limit=3),
-        _bullets("sales_by_city", "- City %s sold %s.", "city_id", "total_sales", limit=3),
+        _bullets("top_sellers", "- Product %s sold %s.", "product_id", "total_sales"),
+        _bullets("sales_by_city", "- City %s sold %s.", "city_id", "total_sales"),
         _bullets("weekly_trend", "- Week of %s: %s over %s day(s).", "week", "total_sales", "days_covered"),
         F.lit(""),
         F.lit("### Consumer Behavior"),
-        _bullets("store_day_reach", "- Product %s sold on %s store-days.", "product_id", "product_days", limit=3),
+        _bullets("store_day_reach", "- Product %s sold on %s store-days.", "product_id", "product_days"),
         F.lit(""),
         F.lit("### External Influences"),
         _bullets("holiday_sales", "- %s days averaged %s per sale.", "day_type", "avg_sales"),
@@ -144,6 +143,6 @@ def template_narrative(bundle: DataFrame) -> DataFrame:
         F.lit(""),
         F.lit("### Strategic Recommendations"),
         F.format_string("- Keep product %s in stock and review the weakest week.",
-                        F.coalesce(top["product_id"].cast("string"), F.lit("n/a"))),
+                        cell_text(top, "product_id", "n/a")),
     )
     return bundle.select(*PERIOD_KEY, text.alias("template"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import catalog, events, outline, periods
 from tillroll.operators.periods import WEEKLY
+from tillroll.session import fresh_dir
 from tillroll.sources import insights
 from tillroll.sources.tables import read_table
 
@@ -18,7 +19,6 @@ WEEKLY_OUTPUT_PATTERNS = [
     r"^llm-insights/weekly/report_([^/]*)\.json$",
     r"^pdf-reports/weekly/Sales_Weekly_([^/]*)\.pdf$",
 ]
-RECENT_DAYS = 7
 
 
 def read_insight_files(spark: SparkSession, root: str) -> DataFrame:
@@ -42,16 +42,28 @@ def outline_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def format_insight_outlines(spark: SparkSession, root: str) -> DataFrame:
-    """One summary row per report document: identity, title, output key and outline size."""
-    return outline_summary(read_insight_files(spark, root))
+    """One summary row per report document: identity, title, output key and outline size.
+
+    The outline rows and the quarantine of unreadable files are written to a
+    new folder under the work root, as ``outline_lines`` and ``unreadable``.
+    """
+    return write_outlines(read_table(spark, root, "insight_files"), fresh_dir(spark, "outlines"))
+
+
+def write_outlines(files: DataFrame, out_root: str) -> DataFrame:
+    """Outline insight files into ``out_root`` and return one summary row per report document."""
+    records = insights.read_insights(files)
+    outline.outline(records).write.parquet(f"{out_root}/outline_lines")
+    insights.unreadable_insights(files).write.parquet(f"{out_root}/unreadable")
+    return outline_summary(records)
 
 
 def outline_summary(records: DataFrame) -> DataFrame:
     """Identity of each readable record and the number of outline rows of its narrative.
 
-    An empty narrative has nothing to lay out, so it counts zero rows.
+    An empty narrative is one empty line, which lays out as one blank row.
     """
-    counts = outline.outline(records.where(F.col("llm_summary") != "")).groupBy("object_key").agg(
+    counts = outline.outline(records).groupBy("object_key").agg(
         F.count(F.lit(1)).cast("int").alias("outline_lines"))
     ident = outline.report_identity(records)
     return ident.join(counts, "object_key", "left").select(
@@ -70,13 +82,9 @@ def report_catalog(spark: SparkSession, root: str) -> DataFrame:
     return catalog.report_catalog(read_table(spark, root, "bucket_listing"))
 
 
-def recent_report_catalog(spark: SparkSession, root: str, since: _dt.datetime | None = None) -> DataFrame:
-    """Report documents written since ``since``; by default the week before the newest one."""
-    listing = read_table(spark, root, "bucket_listing")
-    if since is None:
-        newest = catalog.report_documents(listing).agg(F.max("last_modified")).first()[0]
-        since = newest - _dt.timedelta(days=RECENT_DAYS) if newest is not None else _dt.datetime.max
-    return catalog.report_catalog(listing, since)
+def recent_report_catalog(spark: SparkSession, root: str, since: _dt.datetime) -> DataFrame:
+    """Report documents written at or after ``since``, numbered in digest order."""
+    return catalog.report_catalog(read_table(spark, root, "bucket_listing"), since)
 
 
 def send_report_digest(spark: SparkSession, root: str) -> DataFrame:

@@ -7,11 +7,12 @@ grouped aggregate keyed by period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import money_sum
 from tillroll.operators import analyses, periods
-from tillroll.operators.periods import MONTHLY, WEEKLY
+from tillroll.operators.periods import MODES, MONTHLY, PERIOD_KEY, WEEKLY
 from tillroll.sources.tables import read_table
 
 SALES = "cleaned_sales"
@@ -88,3 +89,50 @@ def late_rows_by_period(spark: SparkSession, root: str) -> DataFrame:
     late = rows.where(F.to_date("cleaned_at") > F.col("period_end"))
     return late.groupBy(*periods.PERIOD_KEY).agg(
         F.count(F.lit(1)).alias("late_rows"), F.max("cleaned_at").alias("last_cleaned_at"))
+
+
+def period_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per day of every period against the period before it, for statements about trends.
+
+    Days count if they lie between the first and the last valid sales day.
+    An empty period has no row of its own, but its successor is compared with it.
+    """
+    sales = sales_table(spark, root).select("dt", "sale_amount")
+    bounds = periods.collect_bounds(sales)
+    before = Window.partitionBy("report_type").orderBy("period_start")
+    parts = []
+    for mode in MODES:
+        totals = periods.period_rows(sales, mode, bounds).groupBy(*PERIOD_KEY).agg(
+            money_sum("sale_amount").alias("total_sales"), F.count(F.lit(1)).alias("valid_rows"))
+        first_day = F.greatest("period_start", F.lit(bounds.lo))
+        parts.append(periods.period_calendar(spark, mode, bounds).join(totals, PERIOD_KEY, "left")
+                     .withColumn("days_covered", F.datediff("period_end", first_day) + 1))
+    per_day = parts[0].unionByName(parts[1]).withColumn("sales_per_day", F.col("total_sales") / F.col("days_covered"))
+    previous = {f"previous_{c}": F.lag(c).over(before) for c in ("report_date", "total_sales", "sales_per_day")}
+    change = 100 * (F.col("sales_per_day") - F.col("previous_sales_per_day"))
+    return per_day.withColumns(previous).where("valid_rows > 0").select(
+        *PERIOD_KEY, "days_covered", "total_sales", "sales_per_day", *previous,
+        F.try_divide(change, F.abs("previous_sales_per_day")).alias("change_pct"))
+
+
+def report_rerun_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Periods whose export, insight or document is missing or older than the newest row of their data."""
+    sales = sales_table(spark, root).select("dt", "cleaned_at")
+    bounds = periods.collect_bounds(sales)
+    newest = [periods.period_rows(sales, mode, bounds).groupBy(*PERIOD_KEY).agg(F.max("cleaned_at").alias("newest_data"))
+              for mode in MODES]
+    keys = {
+        "export": F.format_string("actual-sales/%s/actual_%s.csv", *PERIOD_KEY),
+        "insight": F.format_string("llm-insights/%s/report_%s.json", *PERIOD_KEY),
+        "document": F.format_string("pdf-reports/%s/Sales_%s_%s.pdf", "report_type", F.initcap("report_type"), "report_date"),
+    }
+    outputs = F.array(*[F.struct(F.lit(i).alias("place"), F.lit(name).alias("name"), key.alias("object_key"))
+                        for i, (name, key) in enumerate(keys.items())])
+    expected = newest[0].unionByName(newest[1]).select("*", F.inline(outputs))
+    listed = read_table(spark, root, "bucket_listing").groupBy("object_key").agg(F.max("last_modified").alias("written_at"))
+    output = F.struct("place", "name")
+    named = expected.join(listed, "object_key", "left").groupBy(*PERIOD_KEY, "newest_data").agg(
+        F.sort_array(F.collect_list(F.when(F.col("written_at").isNull(), output))).alias("missing"),
+        F.sort_array(F.collect_list(F.when(F.col("written_at") < F.col("newest_data"), output))).alias("outdated"))
+    return named.where((F.size("missing") > 0) | (F.size("outdated") > 0)).select(
+        *PERIOD_KEY, F.col("missing.name").alias("missing"), F.col("outdated.name").alias("outdated"), "newest_data")

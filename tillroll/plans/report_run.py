@@ -67,14 +67,7 @@ def read_analysis(spark, out_root: str, name: str, mode: str) -> DataFrame:
 
 
 def bundle_from_written(spark, out_root: str, mode: str, bounds: periods.Bounds) -> DataFrame:
-    nested = {n: bundle.nest(read_analysis(spark, out_root, n, mode), n) for n in bundle.SECTIONS}
-    cal = periods.period_calendar(spark, mode, bounds).select(*PERIOD_KEY, "period_start", "period_end")
-    out = cal.join(nested["top_sellers"], PERIOD_KEY, "inner")
-    for name in list(bundle.SECTIONS)[1:]:
-        out = out.join(nested[name], PERIOD_KEY, "left")
-    types = {f.name: f.dataType for f in out.schema.fields}
-    return out.select(*PERIOD_KEY, "period_start", "period_end",
-                      *[F.coalesce(F.col(n), F.array().cast(types[n])).alias(n) for n in bundle.SECTIONS])
+    return bundle.gathered({n: read_analysis(spark, out_root, n, mode) for n in bundle.SECTIONS}, mode, bounds)
 
 
 def write_exports(spark, out_root: str, mode: str) -> None:
@@ -91,6 +84,21 @@ def read_exports(spark, out_root: str) -> DataFrame:
     return df.select(*PERIOD_KEY, *EXPORT_COLUMNS, F.col("_metadata.file_path").alias("file"))
 
 
+def write_insights(records: DataFrame, out_root: str) -> None:
+    """One JSON file per period, in a folder per mode and label; a rerun replaces the periods it covers."""
+    (records.select(*PERIOD_KEY, "record").repartition(*PERIOD_KEY).sortWithinPartitions(*PERIOD_KEY)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD_KEY)
+     .text(f"{out_root}/{INSIGHT_DIR}"))
+
+
+def read_written_insights(spark, out_root: str) -> DataFrame:
+    """The saved insight files of a run, in the form that ``sources.insights`` reads."""
+    files = (spark.read.schema(f"value string, {KEY_SCHEMA}").option("wholetext", "true")
+             .text(f"{out_root}/{INSIGHT_DIR}"))
+    return files.select(narrative.insight_key(F.col("report_type"), F.col("report_date")).alias("object_key"),
+                        F.col("_metadata.file_modification_time").alias("last_modified"), F.col("value").alias("body"))
+
+
 def run_reports(sales: DataFrame, mode: str, out_root: str, models: Sequence[tuple[str, narrative.Model]] = (),
                 run_time: _dt.datetime | None = None) -> DataFrame:
     """Produce every ``mode`` period report from ``sales`` under ``out_root``.
@@ -110,5 +118,5 @@ def run_reports(sales: DataFrame, mode: str, out_root: str, models: Sequence[tup
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     when = wall_clock(run_time)
     records = narrative.insight_records(narrations, when)
-    _write_by_mode(records.select(*PERIOD_KEY, "object_key", "record"), f"{out_root}/{INSIGHT_DIR}", fmt="json")
+    write_insights(records, out_root)
     return read_analysis(spark, out_root, "top_sellers", mode)

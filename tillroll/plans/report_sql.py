@@ -156,3 +156,60 @@ SKIPPED_PERIODS = (
 LATE_ROWS_BY_PERIOD = "WITH " + _WEEKLY_ROWS + r"""
 SELECT report_type, report_date, CAST(count(*) AS BIGINT) AS late_rows, max(cleaned_at) AS last_cleaned_at
 FROM prow WHERE CAST(cleaned_at AS DATE) > period_end GROUP BY report_type, report_date"""
+
+_BOTH_MODES = _VALID + r""",
+started AS (
+  SELECT v.*, b.lo, b.hi, unnest(['weekly', 'monthly']) AS report_type FROM valid v CROSS JOIN bounds b
+),
+numbered AS (
+  SELECT *, CASE report_type WHEN 'weekly' THEN date_diff('day', lo, day) // 7
+                 ELSE date_diff('month', lo, day) END AS no
+  FROM started
+)"""
+
+# Periods are numbered from the first one, so the period before is one number less, empty or not.
+PERIOD_COMPARISON = "WITH " + _BOTH_MODES + r""",
+calendar AS (
+  SELECT report_type, no,
+         CASE report_type WHEN 'weekly' THEN CAST(lo + CAST(7 * no AS INTEGER) AS DATE)
+              ELSE greatest(lo, CAST(date_trunc('month', lo) + to_months(CAST(no AS INTEGER)) AS DATE)) END AS a,
+         CASE report_type WHEN 'weekly' THEN least(hi, CAST(lo + CAST(7 * no + 6 AS INTEGER) AS DATE))
+              ELSE least(hi, CAST(last_day(date_trunc('month', lo) + to_months(CAST(no AS INTEGER))) AS DATE)) END AS z
+  FROM (SELECT 'weekly' AS report_type, unnest(range(date_diff('day', lo, hi) // 7 + 1)) AS no, lo, hi FROM bounds
+        UNION ALL SELECT 'monthly', unnest(range(date_diff('month', lo, hi) + 1)), lo, hi FROM bounds)
+),
+totals AS (
+  SELECT report_type, no, CAST(sum(sale_amount::DECIMAL(38,2)) AS DOUBLE) AS s, count(*) AS n FROM numbered GROUP BY ALL
+),
+p AS (
+  SELECT c.report_type, no, n, CASE c.report_type WHEN 'weekly' THEN strftime(z, '%Y-%m-%d') ELSE strftime(a, '%Y-%m') END AS d,
+         CAST(date_diff('day', a, z) + 1 AS INTEGER) AS days, s, s / (date_diff('day', a, z) + 1) AS r
+  FROM calendar c LEFT JOIN totals t USING (report_type, no)
+)
+SELECT p.report_type, p.d, p.days, p.s, p.r, q.d, q.s, q.r, 100 * (p.r - q.r) / nullif(abs(q.r), 0)
+FROM p LEFT JOIN p q ON q.report_type = p.report_type AND q.no = p.no - 1
+WHERE p.n > 0"""
+
+
+def _newest(rows: str) -> str:
+    return "WITH " + rows + " SELECT report_type, report_date, max(cleaned_at) AS newest FROM prow GROUP BY ALL"
+
+
+REPORT_RERUN_PLAN = f"WITH n AS (({_newest(_WEEKLY_ROWS)}) UNION ALL ({_newest(_MONTHLY_ROWS)}))," + r"""
+e AS (
+  SELECT *, unnest(['export', 'insight', 'document']) AS name,
+         unnest(['actual-sales/' || report_type || '/actual_' || report_date || '.csv',
+                 'llm-insights/' || report_type || '/report_' || report_date || '.json',
+                 'pdf-reports/' || report_type || '/Sales_' || upper(report_type[1]) || report_type[2:] || '_' || report_date || '.pdf']) AS k
+  FROM n
+),
+j AS (SELECT e.*, l.last_modified AS written FROM e LEFT JOIN bucket_listing l ON l.object_key = e.k),
+g AS (
+  SELECT report_type, report_date,
+         coalesce(list(name ORDER BY list_position(['export', 'insight', 'document'], name)) FILTER (WHERE written IS NULL), []) AS missing,
+         coalesce(list(name ORDER BY list_position(['export', 'insight', 'document'], name)) FILTER (WHERE written < newest), []) AS outdated,
+         any_value(newest) AS newest
+  FROM j GROUP BY ALL
+)
+SELECT report_type, report_date, missing, outdated, newest FROM g
+WHERE len(missing) > 0 OR len(outdated) > 0"""

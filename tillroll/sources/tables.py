@@ -21,15 +21,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def table_schema(spark: SparkSession, root: str, name: str):
     return read_table(spark, root, name).schema
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster when the scan yields fewer partitions than cores.
-
-    Large inputs already arrive in many splits and pass through untouched;
-    a small file with a single row group would otherwise put heavy per-row
-    parsing on one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import normalize_name, null_if_missing
-from tillroll.sources.tables import spread
 
 # One CSV field: either a double-quoted run (with "" escapes) or any run
-# without commas, starting at the line start or right after a comma.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
+# without commas, starting at the line start or right after a comma.  The
+# repeated groups are possessive: they never backtrack, so a field of any
+# length needs no more stack than a short one.
+FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*+"|[^,]*)'
+QUOTED_PATTERN = r'^"(?:[^"]|"")*+"$'
 
 DATE = "date"
 HOURS_COLUMNS = ["hours_sale", "hours_stock_status"]
@@ -45,7 +46,7 @@ def headers(raw: DataFrame) -> DataFrame:
 
 def data_lines(raw: DataFrame) -> DataFrame:
     """Data lines (line_no >= 1) with their fields and their upload's column names."""
-    lines = spread(raw.where(F.col("line_no") >= 1)).select(
+    lines = raw.where(F.col("line_no") >= 1).select(
         "upload_id", "source_file", "received_at", "line_no", split_fields(F.col("line")).alias("fields"))
     return lines.join(headers(raw).select("upload_id", "names"), "upload_id")
 

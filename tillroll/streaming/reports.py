@@ -53,12 +53,17 @@ def refresh_top_sellers(spark: SparkSession, source: str, schema, out: str, chec
         lo = min(got["lo"], old.lo) if old else got["lo"]
         hi = max(got["hi"], old.hi) if old else got["hi"]
         new = periods.Bounds(lo, hi, 0)
-        spark.createDataFrame([(lo, hi)], BOUNDS_SCHEMA).write.mode("overwrite").parquet(bounds_path)
+
+        def save_bounds() -> None:
+            # Last, so that a batch that fails before is repeated against the old bounds.
+            spark.createDataFrame([(lo, hi)], BOUNDS_SCHEMA).write.mode("overwrite").parquet(bounds_path)
+
         sales = spark.read.parquet(sales_log).select(*SALES_COLUMNS)
         if old is None or lo != old.lo:
             result = analyses.top_sellers(periods.period_rows(sales, WEEKLY, new)).withColumn("year", _year())
             (result.write.mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy("year").parquet(top))
+            save_bounds()
             return
         touched_days = periods.valid_rows(batch.select("dt")).select("day").distinct()
         keys = periods.with_period(touched_days, WEEKLY, new).select(*PERIOD_KEY)
@@ -73,6 +78,7 @@ def refresh_top_sellers(spark: SparkSession, source: str, schema, out: str, chec
         result = analyses.top_sellers(rows).withColumn("year", _year())
         replaced = keys.unionByName(spark.createDataFrame(retired, "report_type string, report_date string"))
         upsert.replace_rows(spark, top, TOP_SCHEMA, TOP_COLUMNS, "year", result, replaced, PERIOD_KEY)
+        save_bounds()
 
     run_until_idle(file_stream(spark, source, schema, files_per_batch), handle, checkpoint, None)
     return spark.read.schema(TOP_SCHEMA).parquet(top).select(*TOP_COLUMNS[:-1])
@@ -97,7 +103,9 @@ def format_outlines(spark: SparkSession, source: str, schema, out: str, checkpoi
     summaries, lines, quarantine = f"{out}/outlines", f"{out}/outline_lines", f"{out}/unreadable"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = insights.json_files(batch)
+        # A file may arrive more than once in a batch; its newest version counts.
+        newest = F.max_by(F.struct("body"), F.struct("last_modified", "body"))
+        files = insights.json_files(batch).groupBy("object_key").agg(newest.alias("newest")).select("object_key", "newest.body")
         keys = files.select("object_key").distinct()
         records = insights.read_insights(files)
         upsert.replace_rows(spark, summaries, OUTLINE_SCHEMA, OUTLINE_COLUMNS, "part",
