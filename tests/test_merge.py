@@ -43,3 +43,18 @@ def test_latest_runs_is_idempotent(spark):
     sales = read_table(spark, data_dir("odd"), "cleaned_sales")
     once = sink.latest_runs(sales)
     assert rows_of_spark(sink.latest_runs(once)) == rows_of_spark(once)
+
+
+def test_new_days_and_columns_become_visible(spark, tmp_path):
+    path, name = str(tmp_path / "sales"), "registered_sales"
+    spark.createDataFrame([(1, "2024-01-01")], "quantity int, dt string").write.partitionBy("dt").parquet(path)
+    try:
+        sink.register_table(spark, name, path)
+        assert spark.table(name).count() == 1
+        more = spark.createDataFrame([(2, "spring", "2024-01-02")], "quantity int, promo_code string, dt string")
+        more.write.mode("append").partitionBy("dt").parquet(path)
+        sink.register_table(spark, name, path)
+        rows = spark.sql(f"SELECT quantity, promo_code, CAST(dt AS STRING) AS dt FROM {name} ORDER BY dt").collect()
+        assert [tuple(r) for r in rows] == [(1, None, "2024-01-01"), (2, "spring", "2024-01-02")]
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
