@@ -42,7 +42,11 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
         return
     offsets = np.frombuffer(offsets, np.int64 if wide else np.int32)[column.offset : column.offset + n + 1].astype(np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    first = 0
+    yield from _cut(data, offsets, limit)
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    first, n = 0, len(offsets) - 1
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1
         last = min(n, max(first + 1, last))
@@ -93,6 +97,19 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return start, end, np.searchsorted(start, offsets)
 
 
+def word_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprint of every word, and for every text the number of its first word (one more entry at the end).
+
+    Works slice by slice, so memory follows the number of words rather than of bytes.
+    """
+    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for _, _, part, own in _cut(data, offsets, SLICE_BYTES):
+        start, end, first_word = words(part, own)
+        keys.append(Fingerprints(part).of(start, end))
+        counts.append(np.diff(first_word))
+    return np.concatenate(keys), np.cumsum(np.concatenate(counts))
+
+
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open ranges as ascending ranges that do not touch."""
     if not len(starts):

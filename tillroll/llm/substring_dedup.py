@@ -128,9 +128,8 @@ def _repeated_in(group: pa.Table, width: int) -> tuple[np.ndarray, ...]:
     ids, versions, firsts, sizes = (x[~whole] for x in (ids, versions, firsts, sizes))
     parts = zip(group.column("packed").to_pylist(), group.column("n_bytes").to_pylist(), strict=True)
     data = np.frombuffer(b"".join(codec.decompress(packed, n, asbytes=True) for packed, n in parts if n), np.uint8)
-    start, end, first_word = spans.words(data, np.r_[0, np.cumsum(sizes, dtype=np.int64)])
-    if len(start) >= width:
-        keys = spans.Fingerprints(data).of(start, end)
+    keys, first_word = spans.word_keys(data, np.r_[0, np.cumsum(sizes, dtype=np.int64)])
+    if len(keys) >= width:
         windows = _window_keys(keys, width)
         run = np.repeat(np.arange(len(ids)), np.diff(first_word))[: len(windows)]
         at = np.flatnonzero(np.arange(len(windows)) + width <= first_word[run + 1])
