@@ -213,3 +213,25 @@ def test_endless_number_is_junk(spark):
     raw = spark.createDataFrame(_upload("dt,quantity", *[f"2024-01-01,{q}" for q in (1, 2, 3, 4, "1e999")]), UPLOAD)
     rows, _, _ = cleaning.clean(raw)
     assert sorted(r.quantity for r in rows.collect()) == [1, 2, 2.5, 3, 4]
+
+
+def test_value_quality(spark):
+    # Made-up uploads: one with every kind of fault, one with a header only.
+    lines = ["date,sale_amount,city_id,note", "2024-01-01,1,5,x", ",2,five,", "soon,3,6,1", "2024-01-02,1000,1e999,y",
+             "2024-01-02,oops,7", "2024-01-03,2,,z"]
+    raw = [(1, "a.csv", dt.datetime(2024, 2, 1), i, line) for i, line in enumerate(lines)]
+    raw.append((2, "b.csv", dt.datetime(2024, 2, 1), 0, "quantity"))
+    schema = "upload_id bigint, source_file string, received_at timestamp_ntz, line_no bigint, line string"
+    got = cleaning.value_quality(spark.createDataFrame(raw, schema))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, "city_id", "a.csv", 6, 1, 2, 0, 0), (1, "date", "a.csv", 6, 1, 1, 0, 2), (1, "note", "a.csv", 6, 2, 0, 0, 0),
+        (1, "sale_amount", "a.csv", 6, 0, 1, 1, 1), (2, "quantity", "b.csv", 0, 0, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_value_quality_adds_up_to_the_audit(spark, folder):
+    root = data_dir(folder)
+    per_upload = cleaning_jobs.upload_value_quality(spark, root).where(F.col("column_name").isin(*cleaning.REPAIR_COLUMNS))
+    got = per_upload.groupBy("upload_id").agg(F.sum("outliers").alias("outliers"), F.sum("imputed").alias("imputed"))
+    audit = cleaning_jobs.cleaning_audit(spark, root).where("status = 'ok'").select("upload_id", "outliers", "imputed")
+    assert rows_of_spark(audit) == rows_of_spark(got.join(audit, "upload_id", "left_semi"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, rows_of_spark
-from tillroll.operators import cleaning
+from tillroll.operators import cleaning, periods
 from tillroll.session import fresh_dir
 from tillroll.sinks import sales_table as sink
 from tillroll.sources.tables import read_table
@@ -37,6 +37,23 @@ def test_merge_replaces_whole_files_and_is_idempotent(spark):
     rows, _, _ = cleaning.clean(raw)
     new = sink.as_sales_rows(rows.where(F.col("source_file").isin(*replaced)), RUN)
     assert rows_of_spark(merged.where(F.col("source_file").isin(*replaced))) == rows_of_spark(new)
+    assert rows_of_spark(sink.merged(current, raw, RUN)) == once
+    assert periods.restated(merged, sink.merged(merged, raw, RUN)).count() == 0
+
+
+def test_restated_periods(spark):
+    schema = "dt string, sale_amount double"
+    before = [("2024-01-30", 9.0), ("2024-02-01", 1.0), ("2024-02-02", None), ("2024-02-12", 3.0), ("2024-02-20", 8.0), ("no day", 5.0)]
+    after = [("2024-02-01", 1.0), ("2024-02-02", 2.5), ("2024-02-12", 1.0), ("2024-02-13", 2.0), ("2024-02-15", 4.0)]
+    got = periods.restated(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema))
+    day = dt.date
+    # The week of 8 February gains a row but keeps its total; 30 January and 20 February lie outside all periods.
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("monthly", "2024-02", day(2024, 2, 1), day(2024, 2, 15), 3, 5, 4.0, 10.5, 6.5),
+        ("weekly", "2024-02-07", day(2024, 2, 1), day(2024, 2, 7), 2, 2, 1.0, 3.5, 2.5),
+        ("weekly", "2024-02-14", day(2024, 2, 8), day(2024, 2, 14), 1, 2, 3.0, 3.0, 0.0),
+        ("weekly", "2024-02-15", day(2024, 2, 15), day(2024, 2, 15), 0, 1, None, 4.0, 4.0),
+    ]
 
 
 def test_latest_runs_is_idempotent(spark):

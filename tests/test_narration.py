@@ -104,3 +104,17 @@ def test_saved_insights_lead_to_outlines(spark, tmp_path):
     periods = {r.report_date for r in top.select("report_date").distinct().collect()}
     assert {r.report_date for r in summary.where("outline_lines > 5").collect()} == periods
     assert spark.read.parquet(f"{out}/outlines/unreadable").count() == 0
+
+
+def test_numbers_in_narratives(spark):
+    # Made-up narrative with dates, list numbers, thousands commas and a repeated number.
+    text = "1. From 2024-04-10 on, product 17 sold 1,234.50.\r\n  2. City 4: -12.5, then 12.50\n2024-04 had 99 sales. 3. no list"
+    records = spark.createDataFrame([("a", text, "weekly", "2024-04-10"), ("b", "no digits", "weekly", "2024-04-10"),
+                                     ("c", "17", "monthly", "2024-04")],
+                                    "object_key string, llm_summary string, report_type string, report_date string")
+    results = {"top": spark.createDataFrame([("weekly", "2024-04-10", 99, 17, 1234.5), ("weekly", "2024-04-10", 3, None, -12.5)],
+                                            "report_type string, report_date string, rank int, product_id bigint, total_sales double")}
+    got = narrative.check_numbers(records, narrative.table_values(results))
+    assert {(r.object_key, r.number): (r.mentions, r.supported) for r in got.collect()} == {
+        ("a", 17.0): (1, True), ("a", 1234.5): (1, True), ("a", 4.0): (1, False), ("a", 12.5): (2, True),
+        ("a", 99.0): (1, False), ("a", 3.0): (1, False), ("c", 17.0): (1, False)}

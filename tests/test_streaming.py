@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import StreamingQueryException
+
 from tests.conftest import rows_of_spark
-from tillroll.operators import analyses, periods
+from tillroll.operators import analyses, bundle, periods
 from tillroll.session import fresh_dir
+from tillroll.sinks import upsert
 from tillroll.streaming import notifications, reports
 
 SALES_SCHEMA = "dt string, product_id bigint, sale_amount double"
@@ -38,6 +41,41 @@ def test_refresh_follows_moving_bounds(spark):
     assert rows_of_spark(result) == rows_of_spark(want)
 
 
+def test_all_analyses_follow_arrivals_and_failures(spark, monkeypatch):
+    """Every batch fails once after its results are written; the repeated batch must not change the outcome."""
+    # Made-up sales: the last day moves twice, a late row comes, then an earlier first day.
+    row = lambda day, product, amount: (day, product, product % 3, 7, amount, 0.9, 0.0, 1.5, 20.0)
+    batches = [
+        [row("2024-04-10", 1, 5.0), row("2024-04-12", 2, 7.5), row("unknown", 3, 1.0)],
+        [row("2024-04-15", 1, 2.25), row("2024-04-15", 1, 2.25)],
+        [row("2024-05-03", 3, 4.0), row("2024-04-11", 2, 1.0)],
+        [row("2024-03-30", 2, 9.99), row(None, 1, 3.0)],
+    ]
+    schema = spark.createDataFrame([], reports.BUNDLE_SALES_SCHEMA).schema
+    landing, out, ck = fresh_dir(spark, "landing"), fresh_dir(spark, "out"), fresh_dir(spark, "ck")
+    replace_rows = upsert.replace_rows
+    failed = []
+
+    def fail_afterwards(*args):
+        replace_rows(*args)
+        if len(failed) < 2 and len(failed) < fail_afterwards.batch:
+            failed.append(fail_afterwards.batch)
+            raise OSError("made-up failure after the results are written")
+
+    monkeypatch.setattr(upsert, "replace_rows", fail_afterwards)
+    for i, rows in enumerate(batches):
+        fail_afterwards.batch = i
+        _arrive(spark, rows, reports.BUNDLE_SALES_SCHEMA, landing, i)
+        try:
+            result = reports.refresh_bundles(spark, f"{landing}/arrival=*", schema, out, ck)
+        except StreamingQueryException:
+            result = reports.refresh_bundles(spark, f"{landing}/arrival=*", schema, out, ck)
+        arrived = spark.createDataFrame([r for b in batches[:i + 1] for r in b], reports.BUNDLE_SALES_SCHEMA)
+        want = bundle.period_bundle(arrived, periods.WEEKLY).unionByName(bundle.period_bundle(arrived, periods.MONTHLY))
+        assert rows_of_spark(result) == rows_of_spark(want)
+    assert failed == [1, 2]
+
+
 def test_dedupe_events_across_files(spark):
     t = dt.datetime(2024, 4, 10, 8, 0, 0)
     e1 = (1, t, "ObjectCreated:Put", "b", "retail-cleaned-data/dt%3D2024-04-10/a.csv", 10, "01")

@@ -150,6 +150,13 @@ def filled_dates(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- numbers
 
 
+def finite_number(value: Column) -> Column:
+    """The text as a double; null for junk and for numbers beyond a double."""
+    text = trim_ws(value)
+    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
+
+
 def numbers(lines: DataFrame, columns: list[str] = REPAIR_COLUMNS) -> DataFrame:
     """Add each column as a double: the field's number, or null for junk, absence or short lines.
 
@@ -263,6 +270,38 @@ def repaired_long(rep: DataFrame, columns: list[str] = REPAIR_COLUMNS) -> DataFr
     return out.where(F.array_contains("names", F.col("r.column_name"))).select("upload_id", "line_no", "r.*")
 
 
+def value_quality(raw: DataFrame) -> DataFrame:
+    """Per upload and header column: missing, junk, outlying and imputed values.
+
+    All uploads count, rejected and superseded ones too; one without data
+    lines gets zeros.  Junk is a value that its column cannot use: an
+    unreadable date, or text (or a number beyond a double) where a number
+    is due.  A date counts as imputed when it is taken from a line above.
+    """
+    lines = checkpointed(data_lines(raw))
+    value = F.col("value")
+    usable = (F.when(F.col("column_name") == DATE, parse_sale_date(value).isNotNull())
+              .when(F.col("column_name").isin(*REPAIR_COLUMNS, *FLAG_COLUMNS, *ID_COLUMNS), finite_number(value).isNotNull())
+              .otherwise(F.lit(True)))
+    fields = long_fields(lines).groupBy("upload_id", "column_name").agg(
+        F.count_if(value.isNull()).alias("missing"), F.count_if(value.isNotNull() & ~usable).alias("junk"))
+    nums = numbers(lines)
+    repaired = repair(flag_outliers(nums, fences(nums))).groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        *[F.count_if(f"{c}__was_{what}").alias(f"{c}__{what}") for c in REPAIR_COLUMNS for what in ("outlier", "imputed")])
+    repairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__outlier").alias("outliers"),
+                                 F.col(f"{c}__imputed").alias("imputed")) for c in REPAIR_COLUMNS])
+    borrowed = filled_dates(lines).groupBy("upload_id").agg(F.count_if("filled").alias("imputed")).select(
+        "upload_id", F.lit(DATE).alias("column_name"), F.lit(0).cast("long").alias("outliers"), "imputed")
+    changed = repaired.select("upload_id", F.inline(repairs)).unionByName(borrowed)
+    files = raw.where(F.col("line_no") == 0).select("upload_id", "source_file")
+    columns = header_columns(raw).select("upload_id", "column_name").distinct().join(files, "upload_id")
+    key = ["upload_id", "column_name"]
+    return (columns.join(repaired.select("upload_id", "data_lines"), "upload_id", "left")
+            .join(fields, key, "left").join(changed, key, "left").fillna(0)
+            .select(*key, "source_file", "data_lines", "missing", "junk", "outliers", "imputed"))
+
+
 # ---------------------------------------------------------------- text
 
 

@@ -11,6 +11,7 @@ period and model attempt, are resolved with a plain aggregate instead.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -146,3 +147,32 @@ def template_narrative(bundle: DataFrame) -> DataFrame:
                         cell_text(top, "product_id", "n/a")),
     )
     return bundle.select(*PERIOD_KEY, text.alias("template"))
+
+
+# Digits that state no value: list numbers opening a line, and dates written yyyy-MM-dd or yyyy-MM.
+NOT_A_VALUE = r"(?m)^\s*[0-9]+\.\s|(?<![0-9])[0-9]{4}-[0-9]{2}(?:-[0-9]{2})?(?![0-9])"
+VALUE_FIELDS = {"product_id", "city_id", "total_sales", "avg_sales", "product_days"}
+
+
+def stated_numbers(records: DataFrame, text: str = "llm_summary") -> DataFrame:
+    """``records`` with one row per number in the text, as ``number``; signs and thousands commas do not count."""
+    plain = F.regexp_replace(F.regexp_replace(text, NOT_A_VALUE, " "), r"(?<=[0-9]),(?=[0-9])", "")
+    found = F.regexp_extract_all(plain, F.lit(r"([0-9]+(?:\.[0-9]+)?)"), 1)
+    return records.select("*", F.explode(found.cast("array<double>")).alias("number")).drop(text)
+
+
+def table_values(results: dict[str, DataFrame]) -> DataFrame:
+    """The distinct absolute values in the analysis results of each period."""
+    parts = []
+    for result in results.values():
+        values = F.array(*[F.abs(F.col(c).cast("double")) for c in result.columns if c in VALUE_FIELDS])
+        parts.append(result.select(*PERIOD_KEY, F.explode(values).alias("number")))
+    return reduce(DataFrame.unionByName, parts).where("number IS NOT NULL").distinct()
+
+
+def check_numbers(records: DataFrame, values: DataFrame) -> DataFrame:
+    """Per narrative and number: how often it is stated, and whether its period's tables hold it."""
+    stated = stated_numbers(records).groupBy("object_key", "number", *PERIOD_KEY).agg(F.count(F.lit(1)).alias("mentions"))
+    known = values.withColumn("held", F.lit(True))
+    return stated.join(known, [*PERIOD_KEY, "number"], "left").select(
+        "object_key", "number", *PERIOD_KEY, "mentions", F.coalesce("held", F.lit(False)).alias("supported"))

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import strict_day
+from tillroll.functions.money import cents_to_value, to_cents
+from tillroll.session import checkpointed
 
 WEEKLY, MONTHLY = "weekly", "monthly"
 MODES = (WEEKLY, MONTHLY)
@@ -146,3 +148,31 @@ def day_key_report(sales: DataFrame, dt: str = "dt") -> DataFrame:
     """One row per distinct ``dt`` value (null included): its strict day and row count."""
     return (sales.groupBy(F.col(dt).cast("string").alias("dt")).agg(F.count(F.lit(1)).alias("rows"))
             .select("dt", strict_day("dt").alias("day"), "rows"))
+
+
+def restated(before: DataFrame, after: DataFrame, dt: str = "dt", amount: str = "sale_amount") -> DataFrame:
+    """Periods of ``after`` whose number of valid rows or exact total differs from ``before``.
+
+    Both tables are first reduced to one row per day, which is all that the
+    period bounds and both kinds of period need.  Days of ``before`` that no
+    period of ``after`` holds are left out.
+    """
+    days = checkpointed(valid_rows(before, dt).select("day", amount, F.lit("before").alias("side"))
+                        .unionByName(valid_rows(after, dt).select("day", amount, F.lit("after").alias("side")))
+                        .groupBy("day", "side").agg(F.count(F.lit(1)).alias("n"), F.sum(to_cents(amount)).alias("cents")))
+    bounds = collect_bounds(days.where("side = 'after'").select(F.date_format("day", "yyyy-MM-dd").alias("dt")))
+    both = with_period(days, WEEKLY, bounds).unionByName(with_period(days, MONTHLY, bounds))
+    held = both.where(F.col("day").between(F.col("period_start"), F.col("period_end"))
+                      & (F.col("period_end") >= F.lit(bounds.lo)))
+    sums = []
+    for side in ("before", "after"):
+        here = F.col("side") == side
+        sums += [F.coalesce(F.sum(F.when(here, F.col("n"))), F.lit(0).cast("long")).alias(f"rows_{side}"),
+                 F.sum(F.when(here, F.col("cents"))).alias(f"cents_{side}")]
+    zero = F.lit(0).cast("long")
+    change = F.coalesce("cents_after", zero) - F.coalesce("cents_before", zero)
+    per_period = held.groupBy(*PERIOD_KEY, "period_start", "period_end").agg(*sums)
+    return per_period.where("rows_before <> rows_after OR NOT cents_before <=> cents_after").select(
+        *PERIOD_KEY, "period_start", "period_end", "rows_before", "rows_after",
+        cents_to_value(F.col("cents_before")).alias("total_before"),
+        cents_to_value(F.col("cents_after")).alias("total_after"), cents_to_value(change).alias("change"))

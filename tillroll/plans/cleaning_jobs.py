@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import title_case
 from tillroll.operators import cleaning
 from tillroll.operators.cleaning import OK, REPAIR_COLUMNS
+from tillroll.operators.periods import restated
 from tillroll.session import fresh_dir
 from tillroll.sinks import sales_table as sink
 from tillroll.sources.tables import read_table
@@ -136,6 +135,11 @@ def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
                       for c in ["duplicate_lines", "dateless_lines", "rows_written", "outliers", "imputed"]])
 
 
+def upload_value_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How many values of every upload column are missing, junk, outlying or imputed."""
+    return cleaning.value_quality(raw_lines(spark, root))
+
+
 def latest_upload_per_file(spark: SparkSession, root: str) -> DataFrame:
     """For each file name, the upload that counts and its arrival history."""
     return cleaning.latest_uploads(raw_lines(spark, root))
@@ -157,19 +161,24 @@ def replace_recleaned_files(spark: SparkSession, root: str) -> DataFrame:
     return sink.latest_runs(read_table(spark, root, "cleaned_sales"))
 
 
-def merge_cleaned_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the cleaned latest uploads into a copy of the sales table, file by file.
-
-    The merge time is the arrival time of the last upload.
-    """
+def _merged_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The sales table with the uploads merged in; the merge time is the arrival time of the last upload."""
     raw = raw_lines(spark, root)
-    run_time = raw.agg(F.max("received_at")).first()[0]
+    return sink.merged(read_table(spark, root, "cleaned_sales"), raw, raw.agg(F.max("received_at")).first()[0])
+
+
+def merge_cleaned_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Write a new sales table in which the cleaned latest uploads replace the rows of their files."""
     table = fresh_dir(spark, "sales-table")
-    sink.write_table(read_table(spark, root, "cleaned_sales"), table)
-    sink.merge_uploads(raw, table, run_time if isinstance(run_time, _dt.datetime) else None)
+    sink.write_table(_merged_sales(spark, root), table)
     return sink.read_sales_table(spark, table)
 
 
+def restated_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Period reports whose rows or total change once the uploads are merged into the sales table."""
+    return restated(read_table(spark, root, "cleaned_sales"), _merged_sales(spark, root))
+
+
 def sales_table_columns(spark: SparkSession, root: str) -> DataFrame:
     """Columns of the sales table and their kinds, from every accepted upload."""
     raw = raw_lines(spark, root)

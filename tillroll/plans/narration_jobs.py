@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import wall_clock
-from tillroll.operators import bundle, narrative, periods
+from tillroll.operators import analyses, bundle, narrative, outline, periods
 from tillroll.operators.periods import MONTHLY, MODES, PERIOD_KEY, WEEKLY
 from tillroll.plans import report_run
 from tillroll.plans.report_jobs import ANALYSIS_COLUMNS, sales_table
 from tillroll.session import fresh_dir
+from tillroll.sources import insights
 from tillroll.sources.tables import read_table
 
 
@@ -44,6 +45,17 @@ def report_prompts(spark: SparkSession, root: str) -> DataFrame:
     return bundle.prompts(_both_bundles(spark, root))
 
 
+def check_narrative_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers in saved narratives, and whether the tables of the narrated period hold them."""
+    records = insights.read_insights(read_table(spark, root, "insight_files")).select("object_key", "llm_summary")
+    identity = outline.report_identity(records.select("object_key").distinct()).select("object_key", *PERIOD_KEY)
+    sales = sales_table(spark, root).select(*ANALYSIS_COLUMNS)
+    bounds = periods.collect_bounds(sales)
+    weekly, monthly = (narrative.table_values({name: analysis(rows) for name, analysis in analyses.ANALYSES.items()})
+                       for rows in (periods.period_rows(sales, mode, bounds) for mode in MODES))
+    return narrative.check_numbers(records.join(identity, "object_key"), weekly.unionByName(monthly))
+
+
 def choose_model_reply(spark: SparkSession, root: str) -> DataFrame:
     """Per period, the answer of the most preferred model that responded, or the failure."""
     return narrative.choose_model_reply(read_table(spark, root, "model_replies"))

@@ -21,7 +21,7 @@ DAYS_COLUMNS = ["dt", "first_seen", "files", "month"]
 
 
 def _month(c) -> F.Column:
-    return F.date_format(c, "yyyy-MM")
+    return F.coalesce(F.date_format(c, "yyyy-MM"), F.lit("unknown"))
 
 
 def dedupe_events(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
@@ -35,7 +35,7 @@ def dedupe_events(spark: SparkSession, source: str, schema, out: str, checkpoint
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = events.distinct_events(batch).withColumn("month", _month("event_time"))
-        upsert.replace_rows(spark, out, EVENT_SCHEMA, EVENT_COLUMNS, "month", rows, replace_on=["event_id"])
+        upsert.replace_rows(spark, out, EVENT_SCHEMA, EVENT_COLUMNS, "month", rows, replace_on=["event_id", "month"])
 
     run_until_idle(file_stream(spark, source, schema, files_per_batch), handle, checkpoint, None)
     return read_events(spark, out)
@@ -60,14 +60,15 @@ def register_partitions(spark: SparkSession, source: str, schema, out: str, chec
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = events.cleaned_partition_files(events.distinct_events(batch))
         files = files.select("event_id", "event_time", "key", "dt", _month("dt").alias("month"))
-        upsert.replace_rows(spark, log, FILE_LOG_SCHEMA, FILE_LOG_COLUMNS, "month", files, replace_on=["event_id"])
+        upsert.replace_rows(spark, log, FILE_LOG_SCHEMA, FILE_LOG_COLUMNS, "month", files,
+                            replace_on=["event_id", "month"])
         touched = [r["dt"] for r in files.select("dt").distinct().collect()]  # one value per day
         if touched:
             months = sorted({d.strftime("%Y-%m") for d in touched})
             logged = spark.read.schema(FILE_LOG_SCHEMA).parquet(log).where(F.col("month").isin(months))
             summary = events.partition_days(logged.where(F.col("dt").isin(touched)))
             upsert.replace_rows(spark, days, DAYS_SCHEMA, DAYS_COLUMNS, "month",
-                                summary.withColumn("month", _month("dt")), replace_on=["dt"])
+                                summary.withColumn("month", _month("dt")), replace_on=["dt", "month"])
         if refresh is not None:
             refresh()
 

@@ -1,87 +1,119 @@
-"""Streams that keep report outputs current: weekly top sellers and insight outlines."""
+"""Streams that keep report outputs current: period analyses and insight outlines."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import analyses, outline, periods
-from tillroll.operators.periods import PERIOD_KEY, WEEKLY
+from tillroll.operators import analyses, bundle, outline, periods
+from tillroll.operators.periods import MODES, PERIOD_KEY, WEEKLY
 from tillroll.plans.document_jobs import outline_summary
+from tillroll.session import checkpointed
 from tillroll.sinks import upsert
 from tillroll.sources import insights
 from tillroll.streaming import file_stream, run_until_idle
 
 TOP_SCHEMA = ("report_type string, report_date string, rank int, product_id bigint, total_sales double, "
               "year string")
-TOP_COLUMNS = ["report_type", "report_date", "rank", "product_id", "total_sales", "year"]
-BOUNDS_SCHEMA = "lo date, hi date"
-SALES_COLUMNS = ["dt", "product_id", "sale_amount"]
+TOP_SALES_SCHEMA = "dt string, product_id bigint, sale_amount double"
+BUNDLE_SCHEMA = """
+    report_type string, report_date string, period_start date, period_end date,
+    top_sellers array<struct<rank: int, product_id: bigint, total_sales: double>>,
+    holiday_sales array<struct<day_type: string, avg_sales: double>>,
+    weather_impact array<struct<weather: string, temp_range: string, avg_sales: double>>,
+    weekly_trend array<struct<week: date, total_sales: double, days_covered: int>>,
+    discount_impact array<struct<discount_level: string, avg_sales: double>>,
+    sales_by_city array<struct<rank: int, city_id: bigint, total_sales: double>>,
+    store_day_reach array<struct<rank: int, product_id: bigint, product_days: bigint>>,
+    year string"""
+BUNDLE_SALES_SCHEMA = ("dt string, product_id bigint, store_id bigint, city_id bigint, sale_amount double, "
+                       "discount double, holiday_flag double, precpt double, avg_temperature double")
+BOUNDS_SCHEMA = "lo date, hi date, batch_id bigint"
 
 
-def _year(c: str = "report_date") -> F.Column:
-    return F.substring(F.col(c), 1, 4)
+def refresh_top_sellers(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Keep weekly top sellers current as sales rows arrive; returns the report table."""
 
+    def top_sellers(sales: DataFrame, mode: str, bounds: periods.Bounds) -> DataFrame:
+        return analyses.top_sellers(periods.period_rows(sales, mode, bounds))
 
-def _read_bounds(spark: SparkSession, path: str) -> periods.Bounds | None:
-    if not upsert.table_exists(spark, path):
-        return None
-    row = spark.read.schema(BOUNDS_SCHEMA).parquet(path).first()
-    return periods.Bounds(row["lo"], row["hi"], 0) if row and row["lo"] is not None else None
+    stream = file_stream(spark, source, schema, files_per_batch)
+    return _refresh(stream, out, checkpoint, [WEEKLY], top_sellers, TOP_SALES_SCHEMA, TOP_SCHEMA)
 
 
-def refresh_top_sellers(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
-                        files_per_batch: int | None = None) -> DataFrame:
-    """Keep weekly top sellers current as sales rows arrive; returns the report table.
-
-    Each batch is stored under its own batch folder of a sales log (a
-    replay overwrites its own folder, so rows are never doubled).  The
-    bounds are advanced from the batch alone.  When the first valid day
-    moves, every weekly label changes and all periods are recomputed;
-    otherwise only the periods the batch touched are, plus the period that
-    held the previous last day when that day moved (its label changes, and
-    its rows under the old label are retired).  Late rows are never dropped.
+def refresh_bundles(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
+                    files_per_batch: int | None = None) -> DataFrame:
+    """Keep all seven analyses of weekly and monthly periods current as sales rows arrive."""
+    stream = file_stream(spark, source, schema, files_per_batch)
+    return _refresh(stream, out, checkpoint, MODES, bundle.period_bundle, BUNDLE_SALES_SCHEMA, BUNDLE_SCHEMA)
+
+
+def _refresh(stream: DataFrame, out: str, checkpoint: str, modes: Sequence[str],
+             report: Callable[[DataFrame, str, periods.Bounds], DataFrame], sales_schema: str, report_schema: str) -> DataFrame:
+    """Keep ``report(sales, mode, bounds)`` current in a table that holds its rows for all periods.
+
+    Each batch is stored under its own folder of a sales log, by month, and
+    its first and last day under its own folder of a bounds log; a repeated
+    batch overwrites both, so no row is doubled and a batch that failed half
+    way starts again from the bounds of those before it.  When the first
+    valid day moves, every weekly label changes and all periods are
+    recomputed.  Otherwise only the periods with new rows are, from the log
+    of their months, plus the one that held the last day when that day moves
+    (its rows under the old label are retired).  Late rows always count.
     """
-    sales_log, top, bounds_path = f"{out}/sales", f"{out}/top_sellers", f"{out}/bounds"
+    spark = stream.sparkSession
+    log, table, bounds_log = f"{out}/sales", f"{out}/reports", f"{out}/bounds"
+    log_schema = f"{sales_schema}, month string"
+    report_columns = spark.createDataFrame([], report_schema).columns
+
+    def rows_for(sales: DataFrame, mode: str, bounds: periods.Bounds) -> DataFrame:
+        return report(sales, mode, bounds).withColumn("year", F.substring("report_date", 1, 4))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*SALES_COLUMNS).write.mode("overwrite").parquet(f"{sales_log}/batch_id={batch_id}")
-        old = _read_bounds(spark, bounds_path)
-        got = periods.date_range(batch.select("dt")).first()
+        own = f"{log}/batch_id={batch_id}"
+        (periods.valid_rows(batch).withColumn("month", F.date_format("day", "yyyy-MM"))
+         .select(*spark.createDataFrame([], log_schema).columns)
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(own))
+        arrived = spark.read.schema(log_schema).parquet(own)
+        got = periods.date_range(arrived).first()
         if got["lo"] is None:
             return
-        lo = min(got["lo"], old.lo) if old else got["lo"]
-        hi = max(got["hi"], old.hi) if old else got["hi"]
-        new = periods.Bounds(lo, hi, 0)
-
-        def save_bounds() -> None:
-            # Last, so that a batch that fails before is repeated against the old bounds.
-            spark.createDataFrame([(lo, hi)], BOUNDS_SCHEMA).write.mode("overwrite").parquet(bounds_path)
-
-        sales = spark.read.parquet(sales_log).select(*SALES_COLUMNS)
-        if old is None or lo != old.lo:
-            result = analyses.top_sellers(periods.period_rows(sales, WEEKLY, new)).withColumn("year", _year())
-            (result.write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .partitionBy("year").parquet(top))
-            save_bounds()
+        spark.createDataFrame([(got["lo"], got["hi"])], "lo date, hi date").write.mode("overwrite").parquet(
+            f"{bounds_log}/batch_id={batch_id}")
+        old = (spark.read.schema(BOUNDS_SCHEMA).parquet(bounds_log).where(F.col("batch_id") < batch_id)
+               .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first())
+        sales = spark.read.schema(log_schema).parquet(log)
+        if old["lo"] is None or got["lo"] < old["lo"]:
+            new = periods.Bounds(got["lo"], max(got["hi"], old["hi"] or got["hi"]), 0)
+            everything = reduce(DataFrame.unionByName, [rows_for(sales, mode, new) for mode in modes])
+            (everything.write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy("year").parquet(table))
             return
-        touched_days = periods.valid_rows(batch.select("dt")).select("day").distinct()
-        keys = periods.with_period(touched_days, WEEKLY, new).select(*PERIOD_KEY)
-        retired = []
-        if hi != old.hi:
-            held = periods.period_columns(F.lit(old.hi), WEEKLY, lo, hi)
-            keys = keys.unionByName(spark.range(1).select(held["report_type"].alias("report_type"),
-                                                          held["report_date"].alias("report_date")))
-            retired = [(WEEKLY, old.hi.strftime("%Y-%m-%d"))]
-        keys = keys.distinct()
-        rows = periods.period_rows(sales, WEEKLY, new).join(keys, PERIOD_KEY, "left_semi")
-        result = analyses.top_sellers(rows).withColumn("year", _year())
-        replaced = keys.unionByName(spark.createDataFrame(retired, "report_type string, report_date string"))
-        upsert.replace_rows(spark, top, TOP_SCHEMA, TOP_COLUMNS, "year", result, replaced, PERIOD_KEY)
-        save_bounds()
-
-    run_until_idle(file_stream(spark, source, schema, files_per_batch), handle, checkpoint, None)
-    return spark.read.schema(TOP_SCHEMA).parquet(top).select(*TOP_COLUMNS[:-1])
+        new = periods.Bounds(old["lo"], max(got["hi"], old["hi"]), 0)
+        days = periods.valid_rows(arrived).select("day").distinct()
+        last_day = spark.createDataFrame([(old["hi"],)], "day date")
+        if new.hi != old["hi"]:
+            days = days.unionByName(last_day)
+        results, labels = [], []
+        for mode in modes:
+            touched = checkpointed(periods.with_period(days, mode, new).drop("day").distinct())
+            edges = F.array(*[F.date_format(c, "yyyy-MM") for c in ("period_start", "period_end")])
+            months = [row["month"] for row in touched.select(F.explode(edges).alias("month")).distinct().collect()]
+            rows = periods.period_rows(sales.where(F.col("month").isin(months)), mode, new)
+            results.append(rows_for(rows.join(touched, PERIOD_KEY, "left_semi").select(*sales.columns), mode, new))
+            labels.append(touched.select(*PERIOD_KEY))
+            if new.hi != old["hi"]:
+                labels.append(periods.with_period(last_day, mode, periods.Bounds(old["lo"], old["hi"], 0)).select(*PERIOD_KEY))
+        replaced = reduce(DataFrame.unionByName, labels).distinct().withColumn("year", F.substring("report_date", 1, 4))
+        upsert.replace_rows(spark, table, report_schema, report_columns, "year",
+                            reduce(DataFrame.unionByName, results), replaced, [*PERIOD_KEY, "year"])
+
+    run_until_idle(stream, handle, checkpoint, None)
+    return spark.read.schema(report_schema).parquet(table).drop("year")
 
 
 OUTLINE_SCHEMA = ("object_key string, report_type string, report_date string, title string, output_key string, "
@@ -94,7 +126,7 @@ QUARANTINE_COLUMNS = ["object_key", "reason", "part"]
 
 
 def _part() -> F.Column:
-    return F.coalesce(F.split_part(F.col("object_key"), F.lit("/"), F.lit(2)), F.lit(""))
+    return F.coalesce(F.nullif(F.split_part(F.col("object_key"), F.lit("/"), F.lit(2)), F.lit("")), F.lit("other"))
 
 
 def format_outlines(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
@@ -106,14 +138,14 @@ def format_outlines(spark: SparkSession, source: str, schema, out: str, checkpoi
         # A file may arrive more than once in a batch; its newest version counts.
         newest = F.max_by(F.struct("body"), F.struct("last_modified", "body"))
         files = insights.json_files(batch).groupBy("object_key").agg(newest.alias("newest")).select("object_key", "newest.body")
-        keys = files.select("object_key").distinct()
+        keys = files.select("object_key", _part().alias("part"))
         records = insights.read_insights(files)
         upsert.replace_rows(spark, summaries, OUTLINE_SCHEMA, OUTLINE_COLUMNS, "part",
-                            outline_summary(records).withColumn("part", _part()), keys, ["object_key"])
+                            outline_summary(records).withColumn("part", _part()), keys, ["object_key", "part"])
         upsert.replace_rows(spark, lines, LINES_SCHEMA, LINES_COLUMNS, "part",
-                            outline.outline(records).withColumn("part", _part()), keys, ["object_key"])
+                            outline.outline(records).withColumn("part", _part()), keys, ["object_key", "part"])
         upsert.replace_rows(spark, quarantine, QUARANTINE_SCHEMA, QUARANTINE_COLUMNS, "part",
-                            insights.unreadable_insights(files).withColumn("part", _part()), keys, ["object_key"])
+                            insights.unreadable_insights(files).withColumn("part", _part()), keys, ["object_key", "part"])
 
     run_until_idle(file_stream(spark, source, schema, files_per_batch), handle, checkpoint, None)
     return spark.read.schema(OUTLINE_SCHEMA).parquet(summaries).select(*OUTLINE_COLUMNS[:-1])
