@@ -118,3 +118,32 @@ def test_numbers_in_narratives(spark):
     assert {(r.object_key, r.number): (r.mentions, r.supported) for r in got.collect()} == {
         ("a", 17.0): (1, True), ("a", 1234.5): (1, True), ("a", 4.0): (1, False), ("a", 12.5): (2, True),
         ("a", 99.0): (1, False), ("a", 3.0): (1, False), ("c", 17.0): (1, False)}
+
+
+def test_published_reports(spark, tmp_path):
+    # Made-up sales of two weeks in one month, and replies of which one is empty, one failed and one is for no period.
+    sales = spark.createDataFrame([("2024-01-01", 1, 5.0), ("2024-01-09", 2, 7.0), ("bad", 3, 1.0)],
+                                  "dt string, product_id bigint, sale_amount double")
+    sales = sales.select("*", *[F.lit(0).cast(t).alias(c) for c, t in [
+        ("store_id", "bigint"), ("city_id", "bigint"), ("discount", "double"), ("holiday_flag", "double"),
+        ("precpt", "double"), ("avg_temperature", "double")]])
+    replies = spark.createDataFrame(
+        [("weekly", "2024-01-07", 1, "a", "error", None), ("weekly", "2024-01-07", 2, "b", "ok", "### Summary\nSales rose."),
+         ("weekly", "2024-01-09", 1, "a", "error", None), ("monthly", "2024-01", 1, "a", "ok", ""),
+         ("monthly", "2023-12", 1, "a", "ok", "no such period")],
+        "report_type string, report_date string, model_rank int, model string, status string, reply string")
+
+    def publish():
+        got = report_run.publish_reports(sales, replies, str(tmp_path), dt.datetime(2024, 2, 1))
+        return {tuple(r) for r in got.collect()}, sorted(p.parent for p in tmp_path.rglob("part-*"))
+
+    rows, files = publish()
+    assert rows == {
+        ("weekly", "2024-01-07", "b", "llm-insights/weekly/report_2024-01-07.json", "Weekly Report · 2024-01-07",
+         "pdf-reports/weekly/Sales_Weekly_2024-01-07.pdf", 2, None),
+        ("weekly", "2024-01-09", None, None, None, None, None, narrative.ALL_FAILED),
+        ("monthly", "2024-01", "a", "llm-insights/monthly/report_2024-01.json", "Monthly Report · 2024-01",
+         "pdf-reports/monthly/Sales_Monthly_2024-01.pdf", 1, None)}
+    assert len([p for p in files if "llm-insights" in str(p)]) == 2
+    assert len([p for p in files if "actual-sales" in str(p)]) == 3
+    assert publish() == (rows, files)

@@ -16,6 +16,8 @@ is spread over many tasks instead of one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,7 @@ ID_COLUMNS = ["product_id", "store_id", "city_id"]
 READ_IDS = [f"{c}__read" for c in ID_COLUMNS]
 FLAG_COLUMNS = ["holiday_flag"]
 TEXT_COLUMNS = ["city"]
+KNOWN_COLUMNS = [DATE, *ID_COLUMNS, *TEXT_COLUMNS, *REPAIR_COLUMNS, *FLAG_COLUMNS, *HOURS_COLUMNS]
 IQR_FACTOR = 1.5
 FILL_BLOCK_LINES = 1 << 16
 
@@ -341,23 +344,50 @@ def cleaned_lines(lines: DataFrame, scale: int = 2, checkpoint: bool = False) ->
     return repair(flag_outliers(row_local, fences(row_local)), scale=scale)
 
 
-def first_copies(cleaned: DataFrame) -> DataFrame:
+def first_copies(cleaned: DataFrame, further: Sequence[str] = ()) -> DataFrame:
     """Keep the first line (least line_no) of each set of identical cleaned lines of an upload.
 
     A grouped aggregate on all cleaned values: repeated lines collapse
     map-side, so even an upload made of copies moves little data.
+    ``further`` names more columns that have to be equal.
     """
     keys = ["upload_id", "source_file", "date", "dt", *ID_COLUMNS, *READ_IDS, "city", *REPAIR_COLUMNS, *FLAG_COLUMNS,
-            *HOURS_COLUMNS]
+            *HOURS_COLUMNS, *further]
     return cleaned.groupBy(*keys).agg(F.min("line_no").alias("line_no"))
 
 
 def duplicate_marks(cleaned: DataFrame) -> DataFrame:
-    """Per data line, the first line of its upload with the same cleaned values (nulls equal)."""
-    keys = ["upload_id", "date", *READ_IDS, "city", *REPAIR_COLUMNS, *FLAG_COLUMNS, *HOURS_COLUMNS]
-    first = F.min("line_no").over(Window.partitionBy(*keys))
-    return cleaned.select("upload_id", "line_no", first.alias("first_line_no")).withColumn(
-        "kept", F.col("line_no") == F.col("first_line_no"))
+    """Per data line, the first line of its upload with the same cleaned values (nulls equal).
+
+    The first lines come from a grouped aggregate and are joined back, so an
+    upload made of copies is a skewed join side, which Spark splits.
+    """
+    values = F.struct("upload_id", "date", *READ_IDS, "city", *REPAIR_COLUMNS, *FLAG_COLUMNS, *HOURS_COLUMNS)
+    lines = cleaned.select("upload_id", "line_no", values.alias("values"))
+    first = lines.groupBy("values").agg(F.min("line_no").alias("first_line_no"))
+    return lines.join(first, "values").select(
+        "upload_id", "line_no", "first_line_no", (F.col("line_no") == F.col("first_line_no")).alias("kept"))
+
+
+def further_values(raw: DataFrame) -> DataFrame:
+    """Cleaned values of all columns that cleaning has no rule of its own for.
+
+    One row per data line that has any: ``other``, a list of ``name, number,
+    text`` ordered by name.  Numeric columns are repaired like the measures,
+    text is tidied.
+    """
+    kinds = column_kinds(raw).where(~F.col("column_name").isin(KNOWN_COLUMNS)).select("upload_id", "column_name", "kind")
+    values = long_fields(data_lines(raw)).join(kinds, ["upload_id", "column_name"])
+    # Statistics are taken per upload and column, so the pair is the key of the repair.
+    nums = values.where("kind = 'number'").select(
+        F.struct("upload_id", "column_name").alias("upload_id"), "line_no", finite_number(F.col("value")).alias("number"))
+    repaired = repair(flag_outliers(nums, fences(nums, ["number"]), ["number"]), ["number"]).select(
+        "upload_id.upload_id", "line_no", F.col("upload_id.column_name").alias("name"), "number", F.lit(None).cast("string").alias("text"))
+    texts = values.where("kind = 'text'").select(
+        "upload_id", "line_no", F.col("column_name").alias("name"), F.lit(None).cast("double").alias("number"),
+        clean_text(F.col("value")).alias("text"))
+    return repaired.unionByName(texts).groupBy("upload_id", "line_no").agg(
+        F.sort_array(F.collect_list(F.struct("name", "number", "text"))).alias("other"))
 
 
 def clean(raw: DataFrame, scale: int = 2, checkpoint: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:

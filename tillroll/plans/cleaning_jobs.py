@@ -10,6 +10,7 @@ from tillroll.operators import cleaning
 from tillroll.operators.cleaning import OK, REPAIR_COLUMNS
 from tillroll.operators.periods import restated
 from tillroll.session import fresh_dir
+from tillroll.sinks import file_table
 from tillroll.sinks import sales_table as sink
 from tillroll.sources.tables import read_table
 from tillroll.sources.uploads import HOURS_COLUMNS, data_lines, headers, long_fields
@@ -119,15 +120,14 @@ def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     raw = raw_lines(spark, root)
     status = cleaning.upload_status(raw)
     cleaned = cleaning.cleaned_lines(_ok_lines(raw), checkpoint=True)
-    marks = cleaning.duplicate_marks(cleaned)
-    per_line = cleaned.join(marks, ["upload_id", "line_no"])
     outliers = sum(F.col(f"{c}__was_outlier").cast("int") for c in REPAIR_COLUMNS)
     imputed = sum(F.col(f"{c}__was_imputed").cast("int") for c in REPAIR_COLUMNS)
-    counts = per_line.groupBy("upload_id").agg(
-        F.count(F.when(~F.col("kept"), F.lit(1))).alias("duplicate_lines"),
-        F.count(F.when(F.col("kept") & F.col("date").isNull(), F.lit(1))).alias("dateless_lines"),
-        F.count(F.when(F.col("kept") & F.col("date").isNotNull(), F.lit(1))).alias("rows_written"),
-        F.sum(outliers).alias("outliers"), F.sum(imputed).alias("imputed"))
+    repairs = cleaned.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(outliers).alias("outliers"), F.sum(imputed).alias("imputed"))
+    kept = cleaning.first_copies(cleaned).groupBy("upload_id").agg(
+        F.count_if(F.col("date").isNull()).alias("dateless_lines"), F.count("date").alias("rows_written"))
+    counts = repairs.join(kept, "upload_id").withColumn(
+        "duplicate_lines", F.col("lines") - F.col("dateless_lines") - F.col("rows_written"))
     j = status.join(counts, "upload_id", "left")
     zero = F.lit(0).cast("long")
     return j.select("upload_id", "status", "data_lines",
@@ -156,6 +156,16 @@ def clean_uploads(spark: SparkSession, root: str) -> DataFrame:
     return sink.clean_and_write(raw_lines(spark, root), out)
 
 
+def load_csv_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Load whole CSV files into a registered sales table that keeps all their columns.
+
+    Returns the table's rows; columns beyond those of cleaned sales are gathered in ``other``.
+    """
+    out = fresh_dir(spark, "csv-folder")
+    name = out.rsplit("/", 1)[-1].replace("-", "_")
+    return file_table.with_other(file_table.load_files(read_table(spark, root, "upload_files"), out, name))
+
+
 def replace_recleaned_files(spark: SparkSession, root: str) -> DataFrame:
     """The sales table with only the latest cleaning run of every file."""
     return sink.latest_runs(read_table(spark, root, "cleaned_sales"))

@@ -119,3 +119,13 @@ def top_seller_exports(spark: SparkSession, root: str) -> DataFrame:
         report_run.write_analyses(sales, mode, out, bounds, names=["top_sellers"])
         report_run.write_exports(spark, out, mode)
     return report_run.read_exports(spark, out)
+
+
+def publish_period_reports(spark: SparkSession, root: str) -> DataFrame:
+    """From sales to outlined report documents, with the logged model replies as narratives.
+
+    The records carry the time of the latest model attempt.
+    """
+    replies = read_table(spark, root, "model_replies")
+    run_time = replies.agg(F.max("attempted_at")).first()[0]
+    return report_run.publish_reports(sales_table(spark, root), replies, fresh_dir(spark, "published"), run_time)

@@ -13,18 +13,23 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import wall_clock
-from tillroll.operators import analyses, bundle, narrative, periods
-from tillroll.operators.periods import PERIOD_KEY
+from tillroll.operators import analyses, bundle, narrative, outline, periods
+from tillroll.operators.periods import MODES, PERIOD_KEY
+from tillroll.plans.document_jobs import outline_summary
 from tillroll.plans.report_jobs import ANALYSIS_COLUMNS
+from tillroll.session import checkpointed
+from tillroll.sources import insights
 
 ANALYSIS_DIR = "analyses"
 EXPORT_DIR = "actual-sales"
 INSIGHT_DIR = "llm-insights"
+OUTLINE_DIR = "outlines"
 
 
 def _write_by_mode(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -93,8 +98,7 @@ def write_insights(records: DataFrame, out_root: str) -> None:
 
 def read_written_insights(spark, out_root: str) -> DataFrame:
     """The saved insight files of a run, in the form that ``sources.insights`` reads."""
-    files = (spark.read.schema(f"value string, {KEY_SCHEMA}").option("wholetext", "true")
-             .text(f"{out_root}/{INSIGHT_DIR}"))
+    files = spark.read.schema(f"value string, {KEY_SCHEMA}").text(f"{out_root}/{INSIGHT_DIR}", wholetext=True)
     return files.select(narrative.insight_key(F.col("report_type"), F.col("report_date")).alias("object_key"),
                         F.col("_metadata.file_modification_time").alias("last_modified"), F.col("value").alias("body"))
 
@@ -120,3 +124,35 @@ def run_reports(sales: DataFrame, mode: str, out_root: str, models: Sequence[tup
     records = narrative.insight_records(narrations, when)
     write_insights(records, out_root)
     return read_analysis(spark, out_root, "top_sellers", mode)
+
+
+def publish_reports(sales: DataFrame, replies: DataFrame, out_root: str, run_time: _dt.datetime) -> DataFrame:
+    """Take both kinds of period from sales to outlined report documents under ``out_root``.
+
+    Every period gets its top-seller export.  Those that a model answered for
+    in ``replies`` get an insight file too; the files are then read back and
+    outlined, one folder of outline rows per document.  A rerun replaces the
+    files of the periods it covers.  Returns one row per period with valid
+    rows; ``error`` is set, and all else null, where no model answered.
+    """
+    spark = sales.sparkSession
+    bounds = periods.collect_bounds(sales)
+    for mode in MODES:
+        write_analyses(sales, mode, out_root, bounds, names=["top_sellers"])
+        write_exports(spark, out_root, mode)
+    days = sales.select("dt").distinct()
+    covered = reduce(DataFrame.unionByName, [periods.period_rows(days, mode, bounds).select(*PERIOD_KEY) for mode in MODES])
+    answered = narrative.choose_model_reply(replies).where("error IS NULL").join(covered.distinct(), PERIOD_KEY, "left_semi")
+    records = checkpointed(narrative.insight_records(answered, wall_clock(run_time)))
+    write_insights(records, out_root)
+
+    saved = insights.read_insights(read_written_insights(spark, out_root)).join(records.select("object_key"), "object_key", "left_semi")
+    (outline.outline(saved).join(records.select("object_key", *PERIOD_KEY), "object_key").repartition(*PERIOD_KEY)
+     .sortWithinPartitions(*PERIOD_KEY, "line_no").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PERIOD_KEY).parquet(f"{out_root}/{OUTLINE_DIR}"))
+    documents = outline_summary(saved).select(*PERIOD_KEY, F.col("object_key").alias("insight_key"), "title",
+                                              F.col("output_key").alias("document_key"), "outline_lines")
+    found = answered.select(*PERIOD_KEY, "model").join(documents, PERIOD_KEY)
+    return covered.distinct().join(found, PERIOD_KEY, "left").select(
+        *PERIOD_KEY, "model", "insight_key", "title", "document_key", "outline_lines",
+        F.when(F.col("insight_key").isNull(), narrative.ALL_FAILED).alias("error"))
