@@ -209,6 +209,17 @@ def test_ids_are_whole_numbers_and_compared_as_read(spark):
     assert sorted((r.line_no, r.product_id) for r in rows.collect()) == [(1, None), (2, None), (3, None), (4, 12)]
 
 
+def test_repeated_lines_are_counted_once(spark, tmp_path):
+    # Line 3 equals line 1 once cleaned, and so does line 4 when its gap is filled with the mean.
+    lines = ["dt,city,quantity", "2024-01-01,Ayr,1", "2024-01-01,bray,1", "2024-01-01, ayr ,1.0", "2024-01-01,AYR,", "2024-01-02,ayr,1"]
+    spark.createDataFrame(_upload(*lines), UPLOAD).write.parquet(f"{tmp_path}/raw_upload_lines.parquet")
+    marks = cleaning_jobs.drop_duplicate_upload_rows(spark, str(tmp_path)).collect()
+    assert {r.line_no: r.first_line_no for r in marks} == {1: 1, 2: 2, 3: 1, 4: 1, 5: 5}
+    assert all(r.kept == (r.line_no == r.first_line_no) for r in marks)
+    audit = cleaning_jobs.cleaning_audit(spark, str(tmp_path)).first()
+    assert audit.duplicate_lines == sum(not r.kept for r in marks) and audit.rows_written == sum(r.kept for r in marks)
+
+
 def test_endless_number_is_junk(spark):
     raw = spark.createDataFrame(_upload("dt,quantity", *[f"2024-01-01,{q}" for q in (1, 2, 3, 4, "1e999")]), UPLOAD)
     rows, _, _ = cleaning.clean(raw)
