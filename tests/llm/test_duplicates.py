@@ -22,8 +22,15 @@ def collected(df, *columns):
     return sorted((tuple(r[c] for c in columns) for r in df.collect()), key=repr)
 
 
-def test_words_that_an_earlier_document_holds(spark):
-    rows = corpus.documents()
+def swapped_tables():
+    """Two made-up tables that differ in the order of two rows in the middle."""
+    lines = [f"total amount {i + 12} {i * 7} {i + 3}" for i in range(8)]
+    other = [*lines[:3], lines[4], lines[3], *lines[5:]]
+    return [(i, "\n".join(table), "en", "s", 1, None, None) for i, table in enumerate([lines, other])]
+
+
+@pytest.mark.parametrize("rows", [corpus.documents(), swapped_tables()], ids=["documents", "swapped rows"])
+def test_words_that_an_earlier_document_holds(spark, rows):
     first = {}
     for doc_id, text, *_ in rows:
         words = WORD.findall(text or "")
@@ -37,7 +44,7 @@ def test_words_that_an_earlier_document_holds(spark):
             if first[tuple(words[i : i + 13])] < rank(doc_id):
                 gone.update(range(i, i + 13))
         want.append((doc_id, len(gone), " ".join(w for i, w in enumerate(words) if i not in gone)))
-    got = substring_dedup.without_repeated_spans(corpus.frame(spark))
+    got = substring_dedup.without_repeated_spans(corpus.frame(spark, rows).coalesce(1))
     assert collected(got, "doc_id", "n_removed", "text") == sorted(want, key=repr)
     assert any(n for _, n, _ in want)
 

@@ -64,9 +64,9 @@ def _runs(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray
     opens = inside & np.r_[True, (smallest[1:] != smallest[:-1]) | ~inside[:-1] | (text[1:] != text[:-1])]
     closes = inside & np.r_[opens[1:] | ~inside[1:], True]
     a, b = np.flatnonzero(opens), np.flatnonzero(closes) + width  # words of the run: a..b-1
-    sums = np.r_[np.uint64(0), np.cumsum(spans.mixed(keys), dtype=np.uint64)]
-    windows = _window_keys(keys, width)
-    content = spans.mixed(windows[a] * STEPS[2] + windows[b - width] * STEPS[3] + (sums[b] - sums[a]) + (b - a).astype(np.uint64))
+    # Summed over whole windows, not words: runs with equal keys hold the same windows.
+    sums = np.r_[np.uint64(0), np.cumsum(_window_keys(keys, width), dtype=np.uint64)]
+    content = spans.mixed(sums[b - width + 1] - sums[a] + (b - a).astype(np.uint64))
     return smallest[a], text[a], a - first_word[text[a]], start[a], end[b - 1], content, b - a
 
 
