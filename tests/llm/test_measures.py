@@ -151,6 +151,28 @@ def test_mixture_draws_towards_targets(spark):
     assert counts["rare"] == 2000 and abs(counts["common"] - 2000) < 200
 
 
+def test_rare_values_meet_their_targets(spark):
+    source = F.when(F.col("id") % 200 == 0, "rare").otherwise("common")
+    docs = spark.range(40000).select(F.col("id").alias("doc_id"), source.alias("source"))
+    drawn = mixing.mix(docs, {"source": F.col("source")}, F.lit(1), {"source": {"rare": 0.2, "common": 0.8}})
+    counts = {r.source: r["count"] for r in drawn.groupBy("row.source").count().collect()}
+    assert counts["rare"] == 200 and abs(counts["common"] - 800) < 150
+
+
+@pytest.mark.parametrize("at_once", [mixing.CELLS_AT_ONCE, 0], ids=["one process", "tables"])
+def test_many_small_sources_are_balanced(spark, monkeypatch, at_once):
+    monkeypatch.setattr(mixing, "CELLS_AT_ONCE", at_once)
+    # 120 sources of 140, 280 or 420 documents, two in seven of them German.
+    row = F.explode(F.sequence(F.lit(1), (F.col("id") % 3 + 1) * 140)).alias("row")
+    docs = spark.range(120).select(F.col("id").cast("string").alias("source"), row)
+    docs = docs.select("source", F.when(F.col("row") % 7 < 2, "de").otherwise("en").alias("lang"), "row")
+    drawn = mixing.mix(docs, {"source": F.col("source"), "lang": F.col("lang")}, F.lit(1), {"lang": {"de": 0.5, "en": 0.5}}, evenness=1.0)
+    rates = {tuple(r.labels): r.probability for r in drawn.select("labels", "probability").distinct().collect()}
+    expected = {tuple(r)[:2]: r["count"] * rates[r.source, r.lang] for r in docs.groupBy("source", "lang").count().collect()}
+    assert len(expected) == 240
+    assert list(expected.values()) == pytest.approx([40.0] * 240, rel=1e-3)
+
+
 @pytest.mark.parametrize("rows", [None, []])
 def test_stages_keep_columns_and_clean_documents(spark, rows):
     root = data_dir("sf0.001")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.frames import documents, saved
 
-OTHER = "(other)"
+CELLS_AT_ONCE = 50_000
 
 
 def topic_of(text: Column) -> Column:
@@ -58,24 +58,75 @@ def rake(weights: Mapping[tuple, float], targets: list[Mapping[str, float]], rou
     return dict(zip(cells, np.divide(fitted, start, out=np.zeros(len(cells)), where=start > 0).tolist(), strict=True))
 
 
+def _wanted(cells: DataFrame, name: str, total: float, given: Mapping[str, float] | None, evenness: float) -> DataFrame:
+    """``value, wanted``: the target of every value of a label that has weight."""
+    shares = cells.groupBy(F.col(f"labels.{name}").alias("value")).agg((F.sum("weight") / total).alias("share")).where("share > 0")
+    if not given:
+        return shares.select("value", F.pow("share", F.lit(1 - evenness)).alias("wanted"))
+    named = cells.sparkSession.createDataFrame([(value, float(share)) for value, share in given.items()], "value string, wanted double")
+    return shares.join(named, "value", "left").select("value", F.coalesce("wanted", F.lit(0.0)).alias("wanted"))
+
+
+def rake_table(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
+    """``labels, factor`` as ``rake`` finds them, for any number of ``cells`` (``labels, weight``).
+
+    ``targets`` holds a table ``value, wanted`` for each label.  The factor of
+    a cell is the product of one factor for each of its values, so only the
+    factors of the values are written in each round.
+    """
+    total = cells.agg(F.sum("weight")).first()[0]
+    wanted, factors = {}, {}
+    for name, target in targets.items():
+        whole = target.agg(F.sum("wanted")).first()[0] or 0.0
+        if whole <= 0:
+            raise ValueError("no label with weight has a target above zero")
+        wanted[name] = saved(target.select("value", (F.col("wanted") / whole).alias("wanted")), "mixture-targets")
+        factors[name] = wanted[name].select("value", F.lit(1.0).alias("factor"))
+
+    def scaled(names: list[str]) -> DataFrame:
+        """Cells with weight, and the product of the factors of their values of ``names``."""
+        found = cells.where("weight > 0").withColumn("factor", F.lit(1.0))
+        for name in names:
+            own = factors[name].select(F.col("value").alias("own"), F.col("factor").alias("times"))
+            found = found.join(own, F.col(f"labels.{name}") == F.col("own")).select("labels", "weight", (F.col("factor") * F.col("times")).alias("factor"))
+        return found
+
+    for _ in range(rounds):
+        worst = 0.0
+        for name in targets:
+            others = scaled([other for other in targets if other != name])
+            sums = others.groupBy(F.col(f"labels.{name}").alias("value")).agg((F.sum(F.col("weight") * F.col("factor")) / total).alias("share"))
+            fitted = sums.join(wanted[name], "value").join(factors[name], "value")
+            factors[name] = saved(
+                fitted.select(
+                    "value",
+                    F.when(F.col("share") > 0, F.col("wanted") / F.col("share")).otherwise(0.0).alias("factor"),
+                    F.abs(F.col("share") * F.col("factor") - F.col("wanted")).alias("off"),
+                ),
+                "mixture-factors",
+            )
+            worst = max(worst, factors[name].agg(F.max("off")).first()[0])
+        if worst < tolerance:
+            break
+    return scaled(list(targets)).select("labels", "factor")
+
+
 def mix(
     docs: DataFrame,
     labels: Mapping[str, Column],
     weight: Column,
     targets: Mapping[str, Mapping[str, float]] | None = None,
     evenness: float = 0.1,
-    least_share: float = 0.01,
     seed: int = 17,
 ) -> DataFrame:
     """A sample of ``docs`` whose expected token weights meet the targets of every label.
 
-    ``targets`` gives wanted shares by label name and value.  A label without
-    targets is evened out: each value gets its present share to the power
-    ``1 - evenness``.  Values with less than ``least_share`` of all weight
-    count together as one value, so at most ``1 / least_share`` values of a
-    label reach the driver, however many there are.  A missing label is an
-    ordinary value.  The scarcest combination is kept whole; all others are
-    sampled in proportion, by a hash of the whole row, so a rerun draws the same
+    ``targets`` gives wanted shares by label name and value; values that it
+    does not name keep nothing.  A label without targets is evened out: each
+    value gets its present share to the power ``1 - evenness``.  Every value
+    counts by itself, however rare.  A missing label is an ordinary value.
+    The scarcest combination is kept whole; all others are sampled in
+    proportion, by a hash of the whole row, so a rerun draws the same
     documents.
 
     Each result holds the ``row``, its ``labels`` and its ``probability``.
@@ -86,40 +137,22 @@ def mix(
         F.coalesce(weight.cast("double"), F.lit(0.0)).alias("weight"),
     )
     # Not a group per value alone: all combinations in one pass over the texts.
-    combined = saved(named.groupBy("labels").agg(F.sum("weight").alias("weight")), "label-weights")
-    total = combined.agg(F.sum("weight")).first()[0] or 0.0
+    cells = saved(named.groupBy("labels").agg(F.sum("weight").alias("weight")), "label-weights")
+    total, n_cells = cells.agg(F.sum("weight"), F.count("*")).first()
     if not total:
         return named.select("row", "labels", F.lit(1.0).alias("probability"))
-    wanted, folded = [], {}
-    for name in labels:
-        sums = combined.groupBy(F.col(f"labels.{name}").alias("value")).agg(F.sum("weight").alias("weight"))
-        shares = {value: w / total for value, w in sums.where(F.col("weight") >= least_share * total).collect()}
-        if (rest := 1 - sum(shares.values())) > 1e-12:
-            shares[OTHER] = rest
-        folded[name] = [value for value in shares if value != OTHER]
-        given = (targets or {}).get(name)
-        wanted.append(given or {value: share ** (1 - evenness) for value, share in shares.items()})
-
-    def cell() -> list[Column]:
-        return [
-            F.when(F.col(f"labels.{name}").isin(folded[name]), F.col(f"labels.{name}")).otherwise(OTHER).alias(f"cell_{i}")
-            for i, name in enumerate(labels)
-        ]
-
-    names = [f"cell_{i}" for i in range(len(labels))]
-    cells = combined.select(*cell(), "weight").groupBy(*names).agg(F.sum("weight").alias("weight")).collect()
-    factors = rake({tuple(c[:-1]): c[-1] for c in cells}, wanted)
-    most = max(factors.values())
-    rates = docs.sparkSession.createDataFrame(
-        [(*key, factor / most) for key, factor in factors.items()], ", ".join(f"{n} string" for n in names) + ", probability double"
-    )
+    wanted = {name: _wanted(cells, name, total, (targets or {}).get(name), evenness) for name in labels}
+    if n_cells <= CELLS_AT_ONCE:
+        factors = rake({tuple(c.labels): c.weight for c in cells.collect()}, [dict(target.collect()) for target in wanted.values()])
+        most = max(factors.values())
+        schema = cells.select("labels", F.col("weight").alias("probability")).schema
+        rates = F.broadcast(docs.sparkSession.createDataFrame([(key, factor / most) for key, factor in factors.items()], schema))
+    else:
+        factors = saved(rake_table(cells, wanted), "mixture-rates")
+        most = factors.agg(F.max("factor")).first()[0]
+        rates = factors.select("labels", (F.col("factor") / most).alias("probability"))
     draw = F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return (
-        named.select("row", "labels", *cell())
-        .join(F.broadcast(rates), names)
-        .where(draw < F.col("probability"))
-        .select("row", "labels", "probability")
-    )
+    return named.join(rates, "labels").where(draw < F.col("probability")).select("row", "labels", "probability")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
