@@ -19,10 +19,13 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to the shared work folder and read it back, which cuts its lineage."""
+def saved(df: DataFrame, name: str, *folders: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared work folder and read it back, which cuts its lineage.
+
+    Rows are kept apart by the columns ``folders``, which come last in ``df``.
+    """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
