@@ -182,8 +182,8 @@ def test_title_case(spark, raw, expected):
 def test_fill_down_crosses_blocks(spark):
     rows = [(1, n, dt.datetime(2024, 1, 1) if n in (2, 9) else None) for n in range(1, 13)]
     df = spark.createDataFrame(rows, "upload_id bigint, line_no bigint, parsed timestamp_ntz")
-    got = {r.line_no: r.date for r in cleaning.fill_down(df, "upload_id", "line_no", "parsed", "date",
-                                                         block_lines=4).collect()}
+    filled = cleaning.fill_across(cleaning.fill_within(cleaning.in_blocks(df, block_lines=4), "parsed"), "date")
+    got = {r.line_no: r.date for r in filled.collect()}
     assert got[1] is None and all(got[n] == dt.datetime(2024, 1, 1) for n in range(2, 13))
 
 

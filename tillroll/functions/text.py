@@ -16,8 +16,8 @@ MISSING_TOKENS = [
 # digits, optional exponent.  Surrounding white space is ignored.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
-# Leading or trailing Unicode white space.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# All characters that Unicode counts as white space.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,7 +26,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (tabs and newlines too)."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def null_if_missing(c: Column | str) -> Column:

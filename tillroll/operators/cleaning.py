@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_sale_date
@@ -58,11 +58,15 @@ CLEANED_COLUMNS = ["upload_id", "source_file", "line_no", "date", "dt", "product
 # ---------------------------------------------------------------- uploads
 
 
-def upload_status(raw: DataFrame) -> DataFrame:
-    """Per upload: 'ok', or 'rejected' with the reason, and the number of data lines."""
-    lines = raw.where(F.col("line_no") >= 1).groupBy("upload_id").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.max(F.size(F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 1))).alias("widest"))
+def upload_status(raw: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Per upload: 'ok', or 'rejected' with the reason, and the number of data lines.
+
+    ``lines`` are its data lines where they are read already (``line_values``), so the text is not split again.
+    """
+    if lines is None:
+        n_fields = F.size(F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 1))
+        lines = raw.where(F.col("line_no") >= 1).select("upload_id", n_fields.alias("n_fields"))
+    lines = lines.groupBy("upload_id").agg(F.count(F.lit(1)).alias("data_lines"), F.max("n_fields").alias("widest"))
     files = raw.where(F.col("line_no") == 0).select("upload_id", "source_file")
     h = headers(raw).join(files, "upload_id")
     j = h.join(lines, "upload_id", "left")
@@ -100,9 +104,12 @@ def header_variants(raw: DataFrame) -> DataFrame:
             .groupBy("header").agg(F.count_distinct("upload_id").alias("uploads")))
 
 
-def column_kinds(raw: DataFrame) -> DataFrame:
-    """Per upload and column: 'number' when every present value is a number, else 'text'."""
-    vals = long_fields(data_lines(raw))
+def column_kinds(raw: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Per upload and column: 'number' when every present value is a number, else 'text'.
+
+    ``lines`` are the split data lines of ``raw`` where they are at hand.
+    """
+    vals = long_fields(data_lines(raw) if lines is None else lines)
     stats = vals.groupBy("upload_id", "column_name").agg(
         F.count("value").alias("present"),
         F.count(F.when(F.col("value").isNotNull() & ~is_number(F.col("value")), F.lit(1))).alias("texts"))
@@ -119,34 +126,40 @@ def column_kinds(raw: DataFrame) -> DataFrame:
 
 def sale_dates(lines: DataFrame) -> DataFrame:
     """Data lines of uploads with a date column: the raw date text and its parse."""
-    with_date = lines.where(F.array_contains("names", DATE))
-    return with_date.withColumn("raw", field(DATE)).withColumn("parsed", parse_sale_date(F.col("raw")))
+    return _with_dates(lines.where(F.array_contains("names", DATE)))
+
+
+def _with_dates(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("raw", field(DATE)).withColumn("parsed", parse_sale_date(F.col("raw")))
+
 
+def in_blocks(lines: DataFrame, block_lines: int = FILL_BLOCK_LINES) -> DataFrame:
+    """Lines dealt to tasks by upload and ``block`` of consecutive lines, so that no task gets a whole large upload."""
+    block = F.floor(F.col("line_no") / F.lit(block_lines)).cast("long")
+    return lines.withColumn("block", block).repartition("upload_id", "block")
 
-def fill_down(df: DataFrame, key: str, order: str, value: str, out: str,
-              block_lines: int = FILL_BLOCK_LINES) -> DataFrame:
-    """Add ``out``: ``value`` or, when null, the last non-null ``value`` above it in ``key``.
 
-    Lines are cut into blocks of ``block_lines`` by ``order``; the fill runs
-    inside each block, and each block's last value is carried to later
-    blocks of the same key through a table of one row per block.
+def fill_within(lines: DataFrame, value: str) -> DataFrame:
+    """Add ``last_here``: ``value`` or, when null, the last one above it in its ``block``."""
+    above = Window.partitionBy("upload_id", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    return lines.withColumn("last_here", F.last(value, ignorenulls=True).over(above))
+
+
+def fill_across(lines: DataFrame, out: str) -> DataFrame:
+    """Turn ``last_here`` into ``out``: lines that open a block without a value take the last one of earlier blocks.
+
+    Blocks are joined through a table of one row per block.
     """
-    blk = F.floor(F.col(order) / F.lit(block_lines)).cast("long")
-    tagged = df.withColumn("_blk", blk)
-    inside = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    tagged = tagged.withColumn("_local", F.last(value, ignorenulls=True).over(inside))
-    last_of_block = tagged.groupBy(key, "_blk").agg(
-        F.max(F.when(F.col(value).isNotNull(), F.struct(F.col(order), F.col(value))))[value].alias("_last"))
-    before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_of_block.select(key, "_blk", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
-    return (tagged.join(carry, [key, "_blk"], "left")
-            .withColumn(out, F.coalesce("_local", "_carry"))
-            .drop("_blk", "_local", "_carry"))
+    last_of_block = lines.groupBy("upload_id", "block").agg(F.max_by("last_here", "line_no").alias("last"))
+    before = Window.partitionBy("upload_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_of_block.select("upload_id", "block", F.last("last", ignorenulls=True).over(before).alias("carry"))
+    return (lines.join(carry, ["upload_id", "block"], "left").withColumn(out, F.coalesce("last_here", "carry"))
+            .drop("block", "last_here", "carry"))
 
 
 def filled_dates(lines: DataFrame) -> DataFrame:
     """Parsed dates filled down within each upload; ``filled`` marks borrowed dates."""
-    d = fill_down(sale_dates(lines), "upload_id", "line_no", "parsed", "date")
+    d = fill_across(fill_within(in_blocks(sale_dates(lines)), "parsed"), "date")
     return d.withColumn("filled", F.col("parsed").isNull() & F.col("date").isNotNull())
 
 
@@ -175,93 +188,118 @@ def numbers(lines: DataFrame, columns: list[str] = REPAIR_COLUMNS) -> DataFrame:
     return staged.withColumns(parsed).withColumns(finite).drop(*[f"_f_{c}" for c in columns], *[f"_t_{c}" for c in columns])
 
 
-def fences(nums: DataFrame, columns: list[str] = REPAIR_COLUMNS, approx_accuracy: int | None = None,
-           k: float = IQR_FACTOR) -> DataFrame:
-    """Per upload: count, quartiles and fences of each column (one aggregate for all columns).
+STATISTICS_KEY = ["upload_id", "column_name"]
+
+
+def value_rows(nums: DataFrame, columns: list[str] = REPAIR_COLUMNS) -> DataFrame:
+    """One row per line and present number: ``upload_id, column_name, value``."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    return nums.select("upload_id", F.inline(pairs)).where(F.col("value").isNotNull())
+
+
+def value_counts(values: DataFrame) -> DataFrame:
+    """The distinct values of every upload and column, with their number ``n``."""
+    return values.groupBy(*STATISTICS_KEY, "value").agg(F.count(F.lit(1)).alias("n"))
+
 
-    Quartiles interpolate linearly between order statistics.  With
-    ``approx_accuracy`` they come from ``percentile_approx`` instead, whose
-    rank error is at most 1/accuracy of the count.
+def with_fences(quartiles: DataFrame, k: float = IQR_FACTOR) -> DataFrame:
+    spread = F.lit(k) * (F.col("p75") - F.col("p25"))
+    return quartiles.withColumns({"low": F.col("p25") - spread, "high": F.col("p75") + spread})
+
+
+def _outlier(value: Column, low: Column, high: Column) -> Column:
+    return F.coalesce((value < low) | (value > high), F.lit(False))
+
+
+def _quantile(q: float, last: Column, total: Column, group: WindowSpec) -> Column:
+    """The value at ``q`` of ``total`` sorted values, interpolated linearly between two ranks.
+
+    ``last`` is the rank of the last copy of each value, from 0.
     """
-    aggs = []
-    for c in columns:
-        if approx_accuracy:
-            q = F.percentile_approx(c, [0.25, 0.75], approx_accuracy)
-        else:
-            q = F.percentile(c, F.array(F.lit(0.25), F.lit(0.75)))
-        aggs += [F.count(c).alias(f"{c}__present"), q.alias(f"{c}__q")]
-    stats = nums.groupBy("upload_id").agg(*aggs)
-    cols = ["upload_id"]
-    for c in columns:
-        p25, p75 = F.col(f"{c}__q")[0].cast("double"), F.col(f"{c}__q")[1].cast("double")
-        iqr = p75 - p25
-        cols += [F.col(f"{c}__present").alias(f"{c}__present"), p25.alias(f"{c}__p25"), p75.alias(f"{c}__p75"),
-                 (p25 - F.lit(k) * iqr).alias(f"{c}__low"), (p75 + F.lit(k) * iqr).alias(f"{c}__high")]
-    return stats.select(*cols)
+    place = F.lit(q) * (total - 1)
+    below, above = (F.min(F.when(last >= rank, F.col("value"))).over(group) for rank in (F.floor(place), F.ceil(place)))
+    return F.when(below == above, below).otherwise((F.ceil(place) - place) * below + (place - F.floor(place)) * above)
 
 
-def _outlier(c: str) -> Column:
-    v = F.col(c)
-    return v.isNotNull() & ((v < F.col(f"{c}__low")) | (v > F.col(f"{c}__high")))
+def statistics(counts: DataFrame) -> DataFrame:
+    """What repair needs to know of every upload and column, from its value counts.
 
+    ``present, p25, p75, low, high``, the number of ``outliers``, the exact
+    ``median`` of all others and the ``mean`` once outliers are replaced.
 
-def flag_outliers(nums: DataFrame, fence_table: DataFrame, columns: list[str] = REPAIR_COLUMNS) -> DataFrame:
-    j = nums.join(fence_table, "upload_id")
-    return j.withColumns({f"{c}__out": _outlier(c) for c in columns})
+    Quantiles are selected by rank from the sorted counts, in one shuffle.
+    Spark spills the sort and the windows, so memory does not grow with an
+    upload.
+    """
+    group = Window.partitionBy(*STATISTICS_KEY)
+    up_to = group.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    value, n, inner = F.col("value"), F.col("n"), F.col("inner")
+    ranked = counts.withColumns({"last": F.sum(n).over(up_to) - 1, "present": F.sum(n).over(group)})
+    fenced = with_fences(ranked.withColumns(
+        {name: _quantile(q, F.col("last"), F.col("present"), group) for name, q in (("p25", 0.25), ("p75", 0.75))}))
+    judged = fenced.withColumn("inner", F.when(_outlier(value, F.col("low"), F.col("high")), F.lit(0)).otherwise(n))
+    # Sums do not depend on the order of rows as long as all values fit a decimal.
+    exact = F.try_multiply(value.try_cast("decimal(27,12)"), inner.cast("decimal(10,0)"))
+    judged = judged.withColumns({
+        "inner_last": F.sum(inner).over(up_to) - 1, "inliers": F.sum(inner).over(group), "total": F.sum(value * inner).over(group),
+        "exact_total": F.when(F.count(exact).over(group) == F.count(value).over(group), F.try_sum(exact).over(group))})
+    found = judged.withColumn("median", _quantile(0.5, F.col("inner_last"), F.col("inliers"), group))
+    outliers = F.col("present") - F.col("inliers")
+    total = F.coalesce(F.col("exact_total").cast("double"), "total") + outliers.cast("double") * F.coalesce("median", F.lit(0.0))
+    return found.where(F.col("last") == F.col("present") - 1).select(
+        *STATISTICS_KEY, "present", "p25", "p75", "low", "high", outliers.alias("outliers"), "median", (total / F.col("present")).alias("mean"))
 
 
 def fence_report(raw: DataFrame, columns: list[str] = REPAIR_COLUMNS, approx_accuracy: int | None = None) -> DataFrame:
     """One row per upload and repair column it has: count, quartiles, fences, outliers.
 
-    Uploads without data lines still get their rows, with count 0.
+    Uploads without data lines still get their rows, with count 0.  With
+    ``approx_accuracy`` quartiles come from sketches whose rank error is at
+    most 1/accuracy of the count.
     """
-    nums = numbers(data_lines(raw), columns)
-    f = fences(nums, columns, approx_accuracy)
-    counts = flag_outliers(nums, f, columns).groupBy("upload_id").agg(
-        *[F.count(F.when(F.col(f"{c}__out"), F.lit(1))).alias(f"{c}__outliers") for c in columns])
-    per = headers(raw).select("upload_id", "names").join(f, "upload_id", "left").join(counts, "upload_id", "left")
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                              F.coalesce(F.col(f"{c}__present"), F.lit(0)).cast("long").alias("present"),
-                              F.col(f"{c}__p25").alias("p25"), F.col(f"{c}__p75").alias("p75"),
-                              F.col(f"{c}__low").alias("low"), F.col(f"{c}__high").alias("high"),
-                              F.coalesce(F.col(f"{c}__outliers"), F.lit(0)).cast("long").alias("outliers"))
-                     for c in columns])
-    out = per.select("upload_id", "names", F.explode(rows).alias("r"))
-    return out.where(F.array_contains("names", F.col("r.column_name"))).select("upload_id", "r.*")
-
-
-def _exact_sum(c: Column) -> Column:
-    """Sum that does not depend on the order of rows, where all values fit a decimal; else the double sum."""
-    exact = c.try_cast("decimal(38,12)")
-    return F.when(F.count(exact) == F.count(c), F.coalesce(F.try_sum(exact).cast("double"), F.sum(c))).otherwise(F.sum(c))
-
-
-def repair(flagged: DataFrame, columns: list[str] = REPAIR_COLUMNS, scale: int = 2) -> DataFrame:
-    """Replace outliers by the inlier median, fill nulls with the repaired mean, round.
+    values = value_rows(numbers(data_lines(raw), columns), columns)
+    if approx_accuracy:
+        quartiles = values.groupBy(*STATISTICS_KEY).agg(
+            F.count("value").alias("present"), F.percentile_approx("value", [0.25, 0.75], approx_accuracy).alias("q"))
+        fenced = with_fences(quartiles.select(*STATISTICS_KEY, "present", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p75")))
+        outside = values.join(fenced, STATISTICS_KEY).groupBy(*STATISTICS_KEY).agg(
+            F.count_if(_outlier(F.col("value"), F.col("low"), F.col("high"))).alias("outliers"))
+        found = fenced.join(outside, STATISTICS_KEY)
+    else:
+        found = statistics(value_counts(values))
+    held = headers(raw).select("upload_id", F.explode(F.array_distinct("names")).alias("column_name"))
+    zero = F.lit(0).cast("long")
+    return held.where(F.col("column_name").isin(columns)).join(found, STATISTICS_KEY, "left").select(
+        *STATISTICS_KEY, F.coalesce("present", zero).alias("present"), "p25", "p75", "low", "high",
+        F.coalesce("outliers", zero).alias("outliers"))
+
+
+def repaired_value(value: Column, found: Column, scale: int = 2) -> Column:
+    """``value, was_outlier, was_imputed`` of a number, given the statistics of its upload and column.
+
+    Outliers become the median of the others, gaps the mean, and every value is rounded.
+    """
+    outlier = _outlier(value, found["low"], found["high"])
+    filled = F.coalesce(F.when(outlier, found["median"]).otherwise(value), found["mean"])
+    return F.struct(round_half_even(filled, scale).alias("value"), outlier.alias("was_outlier"),
+                    (value.isNull() & found["mean"].isNotNull()).alias("was_imputed"))
+
+
+def repair(lines: DataFrame, found: DataFrame, columns: list[str] = REPAIR_COLUMNS, scale: int = 2) -> DataFrame:
+    """Repair ``columns`` by the ``statistics`` of their uploads.
 
     Adds ``<c>__was_outlier`` and ``<c>__was_imputed`` next to each repaired column.
     """
-    aggs = []
-    for c in columns:
-        inlier = F.when(~F.col(f"{c}__out"), F.col(c))
-        aggs += [F.median(inlier).alias(f"{c}__median"), _exact_sum(inlier).alias(f"{c}__isum"),
-                 F.count(inlier).alias(f"{c}__in"), F.count(F.when(F.col(f"{c}__out"), F.lit(1))).alias(f"{c}__nout")]
-    stats = flagged.groupBy("upload_id").agg(*aggs)
-    j = flagged.join(stats, "upload_id")
+    kept = F.struct("low", "high", "median", "mean")
+    per_upload = found.groupBy("upload_id").agg(
+        *[F.max(F.when(F.col("column_name") == c, kept)).alias(f"{c}__statistics") for c in columns])
+    repaired = lines.join(per_upload, "upload_id", "left").withColumns(
+        {f"{c}__repaired": repaired_value(F.col(c), F.col(f"{c}__statistics"), scale) for c in columns})
     out = {}
     for c in columns:
-        med = F.col(f"{c}__median").cast("double")
-        n = F.col(f"{c}__in") + F.col(f"{c}__nout")
-        mean = F.when(n > 0, (F.coalesce(F.col(f"{c}__isum"), F.lit(0.0))
-                              + F.col(f"{c}__nout").cast("double") * F.coalesce(med, F.lit(0.0))) / n)
-        replaced = F.when(F.col(f"{c}__out"), med).otherwise(F.col(c))
-        value = F.coalesce(replaced, mean)
-        out[c] = round_half_even(value, scale)
-        out[f"{c}__was_outlier"] = F.col(f"{c}__out")
-        out[f"{c}__was_imputed"] = F.col(c).isNull() & mean.isNotNull()
-    drop = [f"{c}__{s}" for c in columns for s in ("median", "isum", "in", "nout", "present", "p25", "p75", "low",
-                                                      "high", "out")]
-    return j.withColumns(out).drop(*drop)
+        out |= {c: F.col(f"{c}__repaired.value"), f"{c}__was_outlier": F.col(f"{c}__repaired.was_outlier"),
+                f"{c}__was_imputed": F.col(f"{c}__repaired.was_imputed")}
+    return repaired.withColumns(out).drop(*[f"{c}__{s}" for c in columns for s in ("statistics", "repaired")])
 
 
 def repaired_long(rep: DataFrame, columns: list[str] = REPAIR_COLUMNS) -> DataFrame:
@@ -289,7 +327,7 @@ def value_quality(raw: DataFrame) -> DataFrame:
     fields = long_fields(lines).groupBy("upload_id", "column_name").agg(
         F.count_if(value.isNull()).alias("missing"), F.count_if(value.isNotNull() & ~usable).alias("junk"))
     nums = numbers(lines)
-    repaired = repair(flag_outliers(nums, fences(nums))).groupBy("upload_id").agg(
+    repaired = repair(nums, statistics(value_counts(value_rows(nums)))).groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("data_lines"),
         *[F.count_if(f"{c}__was_{what}").alias(f"{c}__{what}") for c in REPAIR_COLUMNS for what in ("outlier", "imputed")])
     repairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__outlier").alias("outliers"),
@@ -319,29 +357,35 @@ def text_values(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- assembly
 
 
-def cleaned_lines(lines: DataFrame, scale: int = 2, checkpoint: bool = False) -> DataFrame:
-    """All data lines of the given uploads with every cleaning step applied, before
-    duplicates and dateless lines are dropped (the hourly columns still present).
+def line_values(raw: DataFrame, checkpoint: bool = False) -> DataFrame:
+    """All data lines with what cleaning takes from their text: dates, numbers, texts, and ``n_fields``.
 
-    The row-local work (field extraction, date parsing and fill, numbers,
-    text) is done first; with ``checkpoint`` that result is saved once to
-    the checkpoint folder, so the two per-upload statistics passes and
-    their joins read it instead of parsing the raw text again.
+    This is the only step that works on the text.  With ``checkpoint`` its
+    result is saved once, and upload status, date fill, statistics and
+    repair all start from there.
     """
-    dated = filled_dates(lines)
-    nums = numbers(dated)
+    lines = data_lines(in_blocks(raw))
+    nums = numbers(fill_within(_with_dates(lines), "parsed").withColumn("n_fields", F.size("fields")))
     plain = numbers(nums, ID_COLUMNS + FLAG_COLUMNS)
     # An id is a whole number; duplicates are judged on the number as read.
     ids = {f"{c}__read": F.col(c) for c in ID_COLUMNS}
     ids |= {c: F.when(F.col(c) == F.rint(c), F.col(c).try_cast("long")) for c in ID_COLUMNS}
     texts = with_fields(plain.withColumns(ids), ["city", *HOURS_COLUMNS], "_s_")
     tidy = {c: F.when(F.array_contains("names", c), clean_text(F.col(f"_s_{c}"))) for c in ["city", *HOURS_COLUMNS]}
-    row_local = (texts.withColumns(tidy).withColumn("city", title_case(F.col("city")))
-                 .drop("fields", *[f"_s_{c}" for c in ["city", *HOURS_COLUMNS]])
-                 .withColumn("dt", F.to_date("date")))
-    if checkpoint:
-        row_local = checkpointed(row_local)
-    return repair(flag_outliers(row_local, fences(row_local)), scale=scale)
+    values = (texts.withColumns(tidy).withColumn("city", title_case(F.col("city")))
+              .drop("fields", "names", *[f"_s_{c}" for c in ["city", *HOURS_COLUMNS]]))
+    return checkpointed(values) if checkpoint else values
+
+
+def dated(values: DataFrame) -> DataFrame:
+    """``line_values`` with ``date``, filled down within each upload, and its day ``dt``."""
+    return fill_across(values, "date").withColumn("dt", F.to_date("date"))
+
+
+def cleaned_lines(values: DataFrame, scale: int = 2) -> DataFrame:
+    """``line_values`` with every cleaning step applied, before duplicates and
+    dateless lines are dropped (the hourly columns still present)."""
+    return repair(dated(values), statistics(value_counts(value_rows(values))), scale=scale)
 
 
 def first_copies(cleaned: DataFrame, further: Sequence[str] = ()) -> DataFrame:
@@ -369,23 +413,24 @@ def duplicate_marks(cleaned: DataFrame) -> DataFrame:
         "upload_id", "line_no", "first_line_no", (F.col("line_no") == F.col("first_line_no")).alias("kept"))
 
 
-def further_values(raw: DataFrame) -> DataFrame:
+def further_values(raw: DataFrame, lines: DataFrame) -> DataFrame:
     """Cleaned values of all columns that cleaning has no rule of its own for.
 
     One row per data line that has any: ``other``, a list of ``name, number,
     text`` ordered by name.  Numeric columns are repaired like the measures,
-    text is tidied.
+    text is tidied.  ``lines`` are the split data lines of ``raw``.
     """
-    kinds = column_kinds(raw).where(~F.col("column_name").isin(KNOWN_COLUMNS)).select("upload_id", "column_name", "kind")
-    values = long_fields(data_lines(raw)).join(kinds, ["upload_id", "column_name"])
-    # Statistics are taken per upload and column, so the pair is the key of the repair.
-    nums = values.where("kind = 'number'").select(
-        F.struct("upload_id", "column_name").alias("upload_id"), "line_no", finite_number(F.col("value")).alias("number"))
-    repaired = repair(flag_outliers(nums, fences(nums, ["number"]), ["number"]), ["number"]).select(
-        "upload_id.upload_id", "line_no", F.col("upload_id.column_name").alias("name"), "number", F.lit(None).cast("string").alias("text"))
+    kinds = column_kinds(raw, lines).where(~F.col("column_name").isin(KNOWN_COLUMNS)).select(*STATISTICS_KEY, "kind")
+    values = long_fields(lines).join(kinds, STATISTICS_KEY)
+    nums = values.where("kind = 'number'").select(*STATISTICS_KEY, "line_no", finite_number(F.col("value")).alias("value"))
+    found = statistics(value_counts(nums.where("value IS NOT NULL"))).select(
+        *STATISTICS_KEY, F.struct("low", "high", "median", "mean").alias("found"))
+    name = F.col("column_name").alias("name")
+    repaired = nums.join(found, STATISTICS_KEY, "left").select(
+        "upload_id", "line_no", name, repaired_value(F.col("value"), F.col("found"))["value"].alias("number"),
+        F.lit(None).cast("string").alias("text"))
     texts = values.where("kind = 'text'").select(
-        "upload_id", "line_no", F.col("column_name").alias("name"), F.lit(None).cast("double").alias("number"),
-        clean_text(F.col("value")).alias("text"))
+        "upload_id", "line_no", name, F.lit(None).cast("double").alias("number"), clean_text(F.col("value")).alias("text"))
     return repaired.unionByName(texts).groupBy("upload_id", "line_no").agg(
         F.sort_array(F.collect_list(F.struct("name", "number", "text"))).alias("other"))
 
@@ -395,17 +440,16 @@ def clean(raw: DataFrame, scale: int = 2, checkpoint: bool = False) -> tuple[Dat
 
     Returns ``(rows, status, rejects)``: cleaned sale rows, the status of
     every upload, and the dateless lines of accepted uploads.  With
-    ``checkpoint`` the cleaned lines are saved to the checkpoint folder
-    once, so both outputs read that copy and a lost executor does not
-    recompute the whole cleaning.
+    ``checkpoint`` the values of all lines are saved to the checkpoint folder
+    once, so all outputs read that copy and a lost executor does not split
+    the text again.
     """
-    status = upload_status(raw)
+    values = line_values(raw, checkpoint)
+    status = upload_status(raw, values)
     kept = latest_uploads(raw).select(F.col("kept_upload_id").alias("upload_id"))
     ok = status.where(F.col("status") == OK).select("upload_id")
-    lines = data_lines(raw).join(ok, "upload_id", "left_semi").join(kept, "upload_id", "left_semi")
-    cleaned = cleaned_lines(lines, scale, checkpoint)
-    firsts = first_copies(cleaned)
-    rows = firsts.where(F.col("date").isNotNull()).select(*CLEANED_COLUMNS)
-    rejects = cleaned.where(F.col("date").isNull()).select("upload_id", "source_file", "line_no",
-                                                           F.col("raw").alias("raw_date"))
+    lines = values.join(ok.join(kept, "upload_id", "left_semi"), "upload_id", "left_semi")
+    rows = first_copies(cleaned_lines(lines, scale)).where(F.col("date").isNotNull()).select(*CLEANED_COLUMNS)
+    rejects = dated(lines).where(F.col("date").isNull()).select("upload_id", "source_file", "line_no",
+                                                                F.col("raw").alias("raw_date"))
     return rows, status, rejects

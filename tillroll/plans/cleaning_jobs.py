@@ -27,6 +27,14 @@ def _ok_lines(raw: DataFrame) -> DataFrame:
     return data_lines(raw).join(ok, "upload_id", "left_semi")
 
 
+def _cleaned_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cleaned lines of all accepted uploads, and the status of every upload."""
+    values = cleaning.line_values(raw, checkpoint=True)
+    status = cleaning.upload_status(raw, values)
+    ok = status.where(F.col("status") == OK).select("upload_id")
+    return cleaning.cleaned_lines(values.join(ok, "upload_id", "left_semi")), status
+
+
 def parse_upload_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every data line's fields by header position, missing tokens as null."""
     return long_fields(data_lines(raw_lines(spark, root)))
@@ -87,8 +95,8 @@ def outlier_fences_approx(spark: SparkSession, root: str) -> DataFrame:
 def repair_numeric_values(spark: SparkSession, root: str) -> DataFrame:
     """Every measure value after outlier replacement, mean imputation and rounding."""
     nums = cleaning.numbers(data_lines(raw_lines(spark, root)))
-    rep = cleaning.repair(cleaning.flag_outliers(nums, cleaning.fences(nums)))
-    return cleaning.repaired_long(rep)
+    found = cleaning.statistics(cleaning.value_counts(cleaning.value_rows(nums)))
+    return cleaning.repaired_long(cleaning.repair(nums, found))
 
 
 def clean_text_values(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +112,7 @@ def title_case_cities(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_duplicate_upload_rows(spark: SparkSession, root: str) -> DataFrame:
     """For each line of an accepted upload, the first identical cleaned line and whether it is kept."""
-    cleaned = cleaning.cleaned_lines(_ok_lines(raw_lines(spark, root)), checkpoint=True)
+    cleaned, _ = _cleaned_lines(raw_lines(spark, root))
     return cleaning.duplicate_marks(cleaned)
 
 
@@ -117,9 +125,7 @@ def rejected_dateless_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per upload: lines read, duplicates and dateless lines dropped, rows written, values repaired."""
-    raw = raw_lines(spark, root)
-    status = cleaning.upload_status(raw)
-    cleaned = cleaning.cleaned_lines(_ok_lines(raw), checkpoint=True)
+    cleaned, status = _cleaned_lines(raw_lines(spark, root))
     outliers = sum(F.col(f"{c}__was_outlier").cast("int") for c in REPAIR_COLUMNS)
     imputed = sum(F.col(f"{c}__was_imputed").cast("int") for c in REPAIR_COLUMNS)
     repairs = cleaned.groupBy("upload_id").agg(

@@ -46,8 +46,7 @@ def headers(raw: DataFrame) -> DataFrame:
 
 def data_lines(raw: DataFrame) -> DataFrame:
     """Data lines (line_no >= 1) with their fields and their upload's column names."""
-    lines = raw.where(F.col("line_no") >= 1).select(
-        "upload_id", "source_file", "received_at", "line_no", split_fields(F.col("line")).alias("fields"))
+    lines = raw.where(F.col("line_no") >= 1).withColumn("fields", split_fields(F.col("line"))).drop("line")
     return lines.join(headers(raw).select("upload_id", "names"), "upload_id")
 
 
