@@ -12,7 +12,9 @@ from tillroll.session import fresh_dir
 from tillroll.sinks import upsert
 from tillroll.streaming import notifications, reports
 
-SALES_SCHEMA = "dt string, product_id bigint, sale_amount double"
+SALES_SCHEMA = "dt string, product_id bigint, store_id bigint, sale_amount double"
+ALL_SALES_SCHEMA = ("dt string, product_id bigint, store_id bigint, city_id bigint, sale_amount double, "
+                    "discount double, holiday_flag double, precpt double, avg_temperature double")
 EVENT_SCHEMA = ("event_id bigint, event_time timestamp_ntz, event_name string, bucket string, object_key string, "
                 "object_size bigint, sequencer string")
 
@@ -29,6 +31,7 @@ def test_refresh_follows_moving_bounds(spark):
         [("2024-04-02", 2, 9.99), ("2024-04-11", 1, 0.01), (None, 1, 3.0)],
         [("2024-04-15", None, 6.0), ("2024-04-16", 4, None)],
     ]
+    batches = [[(day, product, 1, amount) for day, product, amount in rows] for rows in batches]
     landing, out, ck = fresh_dir(spark, "landing"), fresh_dir(spark, "out"), fresh_dir(spark, "ck")
     result = None
     for i, rows in enumerate(batches):
@@ -51,7 +54,7 @@ def test_all_analyses_follow_arrivals_and_failures(spark, monkeypatch):
         [row("2024-05-03", 3, 4.0), row("2024-04-11", 2, 1.0)],
         [row("2024-03-30", 2, 9.99), row(None, 1, 3.0)],
     ]
-    schema = spark.createDataFrame([], reports.BUNDLE_SALES_SCHEMA).schema
+    schema = spark.createDataFrame([], ALL_SALES_SCHEMA).schema
     landing, out, ck = fresh_dir(spark, "landing"), fresh_dir(spark, "out"), fresh_dir(spark, "ck")
     replace_rows = upsert.replace_rows
     failed = []
@@ -65,12 +68,12 @@ def test_all_analyses_follow_arrivals_and_failures(spark, monkeypatch):
     monkeypatch.setattr(upsert, "replace_rows", fail_afterwards)
     for i, rows in enumerate(batches):
         fail_afterwards.batch = i
-        _arrive(spark, rows, reports.BUNDLE_SALES_SCHEMA, landing, i)
+        _arrive(spark, rows, ALL_SALES_SCHEMA, landing, i)
         try:
             result = reports.refresh_bundles(spark, f"{landing}/arrival=*", schema, out, ck)
         except StreamingQueryException:
             result = reports.refresh_bundles(spark, f"{landing}/arrival=*", schema, out, ck)
-        arrived = spark.createDataFrame([r for b in batches[:i + 1] for r in b], reports.BUNDLE_SALES_SCHEMA)
+        arrived = spark.createDataFrame([r for b in batches[:i + 1] for r in b], ALL_SALES_SCHEMA)
         want = bundle.period_bundle(arrived, periods.WEEKLY).unionByName(bundle.period_bundle(arrived, periods.MONTHLY))
         assert rows_of_spark(result) == rows_of_spark(want)
     assert failed == [1, 2]

@@ -9,19 +9,57 @@ limit before the shuffle, so only ``n`` rows per period and map task move.
 
 Ties are broken by ascending id with null ids last, so rankings are
 deterministic.
+
+The rows may be sales or daily sums of sales (``daily_sums``), which give the
+same results.  Three sets of daily sums serve all seven analyses, both kinds
+of period, and streams that add new sales to old sums.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import bands
 from tillroll.functions.dates import monday_of
-from tillroll.functions.money import cents_to_value, money_avg, money_sum, to_cents
-from tillroll.operators.periods import PERIOD_KEY
+from tillroll.functions.money import cents_to_value, rounded_mean, to_cents
+from tillroll.operators.periods import PERIOD_KEY, Bounds, valid_rows, with_period
+from tillroll.session import checkpointed
 
 TOP_N = 10
+BANDS = {"day_type": bands.day_type, "weather": bands.weather, "temp_range": bands.temp_range, "discount_level": bands.discount_level}
+# What the daily sums are kept for, besides the day.
+SUM_KEYS = {"products": ["product_id", "store_id"], "cities": ["city_id"], "conditions": list(BANDS)}
+
+
+def measured(rows: DataFrame, amount: str = "sale_amount") -> DataFrame:
+    """Rows with ``cents``, the number of amounts ``n`` and whether anything was ``sold``; daily sums have them."""
+    if "cents" in rows.columns:
+        return rows
+    cents = to_cents(amount)
+    return rows.withColumns({"cents": cents, "n": F.when(cents.isNotNull(), F.lit(1).cast("long")).otherwise(F.lit(0).cast("long")),
+                             "sold": F.coalesce(F.col(amount) > 0, F.lit(False))})
+
+
+def _band(rows: DataFrame, name: str) -> Column:
+    return (F.col(name) if name in rows.columns else BANDS[name]()).alias(name)
+
+
+def daily_sums(rows: DataFrame, kind: str, amount: str = "sale_amount") -> DataFrame:
+    """Sums per ``day`` and the keys of ``kind``, from valid rows or from daily sums that are to be added up."""
+    keys = [_band(rows, k) if k in BANDS else F.col(k) for k in SUM_KEYS[kind]]
+    return measured(rows, amount).groupBy("day", *keys).agg(
+        F.sum("cents").alias("cents"), F.sum("n").alias("n"), F.bool_or("sold").alias("sold"))
+
+
+def _total() -> Column:
+    return cents_to_value(F.sum("cents"))
+
+
+def _mean() -> Column:
+    return rounded_mean(F.sum("cents"), F.sum("n"))
 
 
 def top_k(df: DataFrame, order: list[Column], n: int = TOP_N, keys: list[str] = PERIOD_KEY) -> DataFrame:
@@ -32,27 +70,24 @@ def top_k(df: DataFrame, order: list[Column], n: int = TOP_N, keys: list[str] =
 
 def top_sellers(rows: DataFrame, n: int = TOP_N, amount: str = "sale_amount") -> DataFrame:
     """Products with the highest exact sales sum per period."""
-    sums = rows.groupBy(*PERIOD_KEY, "product_id").agg(money_sum(amount).alias("total_sales"))
+    sums = measured(rows, amount).groupBy(*PERIOD_KEY, "product_id").agg(_total().alias("total_sales"))
     ranked = top_k(sums, [F.col("total_sales").desc_nulls_last(), F.col("product_id").asc_nulls_last()], n)
     return ranked.select(*PERIOD_KEY, F.col("rank").cast("int"), "product_id", "total_sales")
 
 
 def holiday_sales(rows: DataFrame, amount: str = "sale_amount") -> DataFrame:
     """Mean sale per row on holidays and other days, per period."""
-    return (rows.groupBy(*PERIOD_KEY, bands.day_type().alias("day_type"))
-            .agg(money_avg(amount).alias("avg_sales")))
+    return measured(rows, amount).groupBy(*PERIOD_KEY, _band(rows, "day_type")).agg(_mean().alias("avg_sales"))
 
 
 def weather_impact(rows: DataFrame, amount: str = "sale_amount") -> DataFrame:
     """Mean sale per row by rain band and temperature band, per period."""
-    return (rows.groupBy(*PERIOD_KEY, bands.weather().alias("weather"), bands.temp_range().alias("temp_range"))
-            .agg(money_avg(amount).alias("avg_sales")))
+    return measured(rows, amount).groupBy(*PERIOD_KEY, _band(rows, "weather"), _band(rows, "temp_range")).agg(_mean().alias("avg_sales"))
 
 
 def discount_impact(rows: DataFrame, amount: str = "sale_amount") -> DataFrame:
     """Mean sale per row by discount level, per period."""
-    return (rows.groupBy(*PERIOD_KEY, bands.discount_level().alias("discount_level"))
-            .agg(money_avg(amount).alias("avg_sales")))
+    return measured(rows, amount).groupBy(*PERIOD_KEY, _band(rows, "discount_level")).agg(_mean().alias("avg_sales"))
 
 
 def weekly_trend(rows: DataFrame, amount: str = "sale_amount") -> DataFrame:
@@ -61,8 +96,8 @@ def weekly_trend(rows: DataFrame, amount: str = "sale_amount") -> DataFrame:
     ``days_covered`` counts the period's calendar days inside the week, so a
     partial week at a period edge is not mistaken for a drop in sales.
     """
-    sums = (rows.groupBy(*PERIOD_KEY, "period_start", "period_end", monday_of(F.col("day")).alias("week"))
-            .agg(money_sum(amount).alias("total_sales")))
+    sums = (measured(rows, amount).groupBy(*PERIOD_KEY, "period_start", "period_end", monday_of(F.col("day")).alias("week"))
+            .agg(_total().alias("total_sales")))
     covered = F.datediff(F.least(F.date_add("week", 6), F.col("period_end")),
                          F.greatest(F.col("week"), F.col("period_start"))) + 1
     return sums.select(*PERIOD_KEY, "week", "total_sales", covered.cast("int").alias("days_covered"))
@@ -70,8 +105,7 @@ def weekly_trend(rows: DataFrame, amount: str = "sale_amount") -> DataFrame:
 
 def sales_by_city(rows: DataFrame, n: int = TOP_N, amount: str = "sale_amount") -> DataFrame:
     """Cities with the highest sales per period, on the sum rounded to cents."""
-    sums = rows.groupBy(*PERIOD_KEY, "city_id").agg(F.sum(to_cents(amount)).alias("cents"))
-    sums = sums.select(*PERIOD_KEY, "city_id", cents_to_value(F.col("cents")).alias("total_sales"))
+    sums = measured(rows, amount).groupBy(*PERIOD_KEY, "city_id").agg(_total().alias("total_sales"))
     ranked = top_k(sums, [F.col("total_sales").desc_nulls_last(), F.col("city_id").asc_nulls_last()], n)
     return ranked.select(*PERIOD_KEY, F.col("rank").cast("int"), "city_id", "total_sales")
 
@@ -83,7 +117,7 @@ def store_day_reach(rows: DataFrame, n: int = TOP_N, amount: str = "sale_amount"
     day) first, which pre-aggregates map-side, then counted per product; a
     null store is a pair that does not count.
     """
-    pairs = (rows.where(F.col(amount) > 0)
+    pairs = (measured(rows, amount).where("sold")
              .select(*PERIOD_KEY, "product_id", "store_id", "day").distinct())
     counts = pairs.groupBy(*PERIOD_KEY, "product_id").agg(F.count("store_id").alias("product_days"))
     ranked = top_k(counts, [F.col("product_days").desc(), F.col("product_id").asc_nulls_last()], n)
@@ -99,3 +133,18 @@ ANALYSES = {
     "sales_by_city": sales_by_city,
     "store_day_reach": store_day_reach,
 }
+
+# The daily sums that each analysis can be made from.
+SUMS_FOR = {"top_sellers": "products", "holiday_sales": "conditions", "weather_impact": "conditions", "weekly_trend": "conditions",
+            "discount_impact": "conditions", "sales_by_city": "cities", "store_day_reach": "products"}
+
+
+def all_daily_sums(sales: DataFrame, kinds: Sequence[str] = tuple(SUM_KEYS)) -> dict[str, DataFrame]:
+    """Daily sums of the valid rows of ``sales``, saved: one scan for each kind, however many analyses follow."""
+    return {kind: checkpointed(daily_sums(valid_rows(sales), kind)) for kind in kinds}
+
+
+def from_daily_sums(sums: Mapping[str, DataFrame], mode: str, bounds: Bounds) -> dict[str, DataFrame]:
+    """The analyses of all periods of ``mode`` that ``sums`` holds the days for."""
+    return {name: analysis(with_period(sums[SUMS_FOR[name]], mode, bounds))
+            for name, analysis in ANALYSES.items() if SUMS_FOR[name] in sums}

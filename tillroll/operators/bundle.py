@@ -9,6 +9,8 @@ model prompt are pure projections of the bundle.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,9 +53,12 @@ def nest(result: DataFrame, name: str) -> DataFrame:
 
 def period_bundle(sales: DataFrame, mode: str, bounds: periods.Bounds | None = None) -> DataFrame:
     """One row per non-empty period: its bounds and the seven analyses as arrays."""
-    bounds = bounds or periods.collect_bounds(sales)
-    rows = periods.period_rows(sales, mode, bounds)
-    return gathered({name: fn(rows) for name, fn in analyses.ANALYSES.items()}, mode, bounds)
+    return from_daily_sums(analyses.all_daily_sums(sales), mode, bounds or periods.collect_bounds(sales))
+
+
+def from_daily_sums(sums: Mapping[str, DataFrame], mode: str, bounds: periods.Bounds) -> DataFrame:
+    """``period_bundle`` from the daily sums of all three kinds."""
+    return gathered(analyses.from_daily_sums(sums, mode, bounds), mode, bounds)
 
 
 def gathered(results: dict[str, DataFrame], mode: str, bounds: periods.Bounds) -> DataFrame:

@@ -4,16 +4,21 @@ Text models are outside services, so they are plain Python callables
 ``prompt -> text`` that raise on failure.  ``narrate`` calls them in
 preference order inside ``mapInPandas`` (one Arrow batch of prompts per
 task, one prompt per period), keeping the first answer and recording an
-error instead of aborting when all fail.  Recorded answers, one row per
+error instead of aborting when all fail.  Answers can be kept in a folder,
+so a repeated task or run does not ask again.  Recorded answers, one row per
 period and model attempt, are resolved with a plain aggregate instead.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,22 +89,63 @@ def _first_answer(prompt: str, models: Sequence[tuple[str, Model]], fallback: st
     return None, None, ALL_FAILED, len(models)
 
 
-def narrate(prompts: DataFrame, models: Sequence[tuple[str, Model]], fallback: str | None = "template") -> DataFrame:
+class ReplyFolder:
+    """Model answers kept as one small file per prompt, in a folder that all executors can reach."""
+
+    def __init__(self, path: str):
+        self.files, self.root = FileSystem.from_uri(path.removeprefix("file:") if path.startswith("file:/") else path)
+        self.files.create_dir(self.root)
+
+    def _file(self, prompt: str) -> str:
+        return f"{self.root}/{hashlib.sha256(prompt.encode()).hexdigest()}.json"
+
+    def find(self, prompt: str) -> tuple | None:
+        """``model, answer, error, rank`` as kept for the prompt."""
+        if self.files.get_file_info(self._file(prompt)).type == FileType.NotFound:
+            return None
+        with self.files.open_input_stream(self._file(prompt)) as file:
+            return tuple(json.loads(file.read()))
+
+    def keep(self, prompt: str, answer: tuple) -> None:
+        # Written aside and moved, so a task that stops half way leaves no broken answer.
+        aside = f"{self._file(prompt)}.{uuid.uuid4().hex}"
+        with self.files.open_output_stream(aside) as file:
+            file.write(json.dumps(answer).encode())
+        self.files.move(aside, self._file(prompt))
+
+
+def narrate(prompts: DataFrame, models: Sequence[tuple[str, Model]], fallback: str | None = "template",
+            replies: str | None = None) -> DataFrame:
     """Call ``models`` in order for each period's ``prompt``; keep the first answer.
 
     ``fallback`` names a column of ready text (such as ``template_narrative``)
     used when every model fails; with ``None`` the row records the failure.
+    ``replies`` is a shared folder in which answers are kept: a prompt that
+    has one is not sent again, neither by a repeated task nor by a later run.
+    Failures are not kept.
     """
     models = list(models)
+    if not models:
+        text = F.col(fallback) if fallback else F.lit(None).cast("string")
+        used = fallback is not None
+        return prompts.select(
+            *PERIOD_KEY, F.lit(TEMPLATE_MODEL if used else None).cast("string").alias("model"), text.alias("llm_summary"),
+            F.lit(None if used else ALL_FAILED).cast("string").alias("error"), F.lit(int(used)).alias("attempts"))
     cols = [*PERIOD_KEY, "prompt"] + ([fallback] if fallback else [])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = ReplyFolder(replies) if replies else None
+
+        def answer(row) -> tuple:
+            found = kept.find(row.prompt) if kept else None
+            if found is None:
+                found = _first_answer(row.prompt, models, getattr(row, fallback) if fallback else None)
+                if kept and found[0] not in (None, TEMPLATE_MODEL):
+                    kept.keep(row.prompt, found)
+            return found
+
         for pdf in batches:
-            out = [
-                (r.report_type, r.report_date,
-                 *_first_answer(r.prompt, models, getattr(r, fallback) if fallback else None))
-                for r in pdf.itertuples(index=False)
-            ]
+            out = [(r.report_type, r.report_date, *answer(r)) for r in pdf.itertuples(index=False)]
             yield pd.DataFrame(out, columns=["report_type", "report_date", "model", "llm_summary", "error",
                                              "attempts"]).astype({"attempts": "int32"})
 

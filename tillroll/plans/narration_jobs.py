@@ -31,8 +31,8 @@ def period_bundle_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def _both_bundles(spark: SparkSession, root: str) -> DataFrame:
     sales = sales_table(spark, root).select(*ANALYSIS_COLUMNS)
-    bounds = periods.collect_bounds(sales)
-    return bundle.period_bundle(sales, WEEKLY, bounds).unionByName(bundle.period_bundle(sales, MONTHLY, bounds))
+    bounds, sums = periods.collect_bounds(sales), analyses.all_daily_sums(sales)
+    return bundle.from_daily_sums(sums, WEEKLY, bounds).unionByName(bundle.from_daily_sums(sums, MONTHLY, bounds))
 
 
 def report_markdown_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -50,9 +50,8 @@ def check_narrative_numbers(spark: SparkSession, root: str) -> DataFrame:
     records = insights.read_insights(read_table(spark, root, "insight_files")).select("object_key", "llm_summary")
     identity = outline.report_identity(records.select("object_key").distinct()).select("object_key", *PERIOD_KEY)
     sales = sales_table(spark, root).select(*ANALYSIS_COLUMNS)
-    bounds = periods.collect_bounds(sales)
-    weekly, monthly = (narrative.table_values({name: analysis(rows) for name, analysis in analyses.ANALYSES.items()})
-                       for rows in (periods.period_rows(sales, mode, bounds) for mode in MODES))
+    bounds, sums = periods.collect_bounds(sales), analyses.all_daily_sums(sales)
+    weekly, monthly = (narrative.table_values(analyses.from_daily_sums(sums, mode, bounds)) for mode in MODES)
     return narrative.check_numbers(records.join(identity, "object_key"), weekly.unionByName(monthly))
 
 
@@ -114,9 +113,9 @@ def top_seller_exports(spark: SparkSession, root: str) -> DataFrame:
     """Write one top-seller CSV per non-empty period of both modes and read the files back."""
     out = fresh_dir(spark, "exports")
     sales = sales_table(spark, root)
-    bounds = periods.collect_bounds(sales)
+    bounds, sums = periods.collect_bounds(sales), analyses.all_daily_sums(sales, ["products"])
     for mode in MODES:
-        report_run.write_analyses(sales, mode, out, bounds, names=["top_sellers"])
+        report_run.write_analyses(sums, mode, out, bounds, names=["top_sellers"])
         report_run.write_exports(spark, out, mode)
     return report_run.read_exports(spark, out)
 

@@ -1,8 +1,9 @@
 """The full report run for one mode: analyses, exports, bundle, narration, records.
 
-One run covers every period.  The seven analyses are computed once and
-written, partitioned by period, with dynamic partition overwrite, so a
-rerun replaces the periods it recomputes and leaves the others.  Every
+One run covers every period.  The seven analyses are computed from daily
+sums of sales, in three scans, and written.  Files are partitioned by period;
+a rerun replaces all files of its report type, so none stays under a label
+that new days have moved.  Every
 later step (top-seller CSV exports, bundle, prompts, narration, insight
 records) reads those small written tables instead of rescanning sales.
 Periods without valid rows form no group, so they get no export and no
@@ -12,17 +13,16 @@ insight.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import wall_clock
 from tillroll.operators import analyses, bundle, narrative, outline, periods
 from tillroll.operators.periods import MODES, PERIOD_KEY
 from tillroll.plans.document_jobs import outline_summary
-from tillroll.plans.report_jobs import ANALYSIS_COLUMNS
 from tillroll.session import checkpointed
 from tillroll.sources import insights
 
@@ -30,6 +30,7 @@ ANALYSIS_DIR = "analyses"
 EXPORT_DIR = "actual-sales"
 INSIGHT_DIR = "llm-insights"
 OUTLINE_DIR = "outlines"
+REPLY_DIR = "model-replies"
 
 
 def _write_by_mode(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -58,11 +59,19 @@ ANALYSIS_FIELDS = {n: [f.strip().split(" ")[0] for f in s.split(",")] for n, s i
 EXPORT_COLUMNS = ["rank", "product_id", "total_sales"]
 
 
-def write_analyses(sales: DataFrame, mode: str, out_root: str, bounds: periods.Bounds,
+def write_analyses(sums: Mapping[str, DataFrame], mode: str, out_root: str, bounds: periods.Bounds,
                    names: Sequence[str] = tuple(analyses.ANALYSES)) -> None:
-    rows = periods.period_rows(sales.select(*ANALYSIS_COLUMNS), mode, bounds)
+    """Write the analyses in ``names``, made from the daily sums they need."""
+    results = analyses.from_daily_sums(sums, mode, bounds)
     for name in names:
-        _write_by_mode(analyses.ANALYSES[name](rows), f"{out_root}/{ANALYSIS_DIR}/{name}")
+        _write_by_mode(results[name], f"{out_root}/{ANALYSIS_DIR}/{name}")
+
+
+def _write_by_label(df: DataFrame, mode: str, path: str, order: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer of one folder per period of ``mode`` that replaces all earlier periods of that mode."""
+    rows = df.where(F.col("report_type") == mode).drop("report_type")
+    return (rows.repartition("report_date").sortWithinPartitions("report_date", *order).write.mode("overwrite")
+            .option("partitionOverwriteMode", "static").option("path", f"{path}/report_type={mode}").partitionBy("report_date"))
 
 
 def read_analysis(spark, out_root: str, name: str, mode: str) -> DataFrame:
@@ -78,9 +87,8 @@ def bundle_from_written(spark, out_root: str, mode: str, bounds: periods.Bounds)
 def write_exports(spark, out_root: str, mode: str) -> None:
     """One CSV with header and CRLF line ends per non-empty period, in a folder per mode and label."""
     top = read_analysis(spark, out_root, "top_sellers", mode)
-    (top.repartition(*PERIOD_KEY).sortWithinPartitions(*PERIOD_KEY, "rank")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD_KEY)
-     .option("header", "true").option("lineSep", "\r\n").csv(f"{out_root}/{EXPORT_DIR}"))
+    (_write_by_label(top, mode, f"{out_root}/{EXPORT_DIR}", ["rank"]).format("csv")
+     .option("header", "true").option("lineSep", "\r\n").save())
 
 
 def read_exports(spark, out_root: str) -> DataFrame:
@@ -89,17 +97,17 @@ def read_exports(spark, out_root: str) -> DataFrame:
     return df.select(*PERIOD_KEY, *EXPORT_COLUMNS, F.col("_metadata.file_path").alias("file"))
 
 
-def write_insights(records: DataFrame, out_root: str) -> None:
-    """One JSON file per period, in a folder per mode and label; a rerun replaces the periods it covers."""
-    (records.select(*PERIOD_KEY, "record").repartition(*PERIOD_KEY).sortWithinPartitions(*PERIOD_KEY)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD_KEY)
-     .text(f"{out_root}/{INSIGHT_DIR}"))
+def write_insights(records: DataFrame, out_root: str, modes: Sequence[str] = MODES) -> None:
+    """One JSON file per period, in a folder per mode and label; all earlier files of ``modes`` go."""
+    for mode in modes:
+        _write_by_label(records.select(*PERIOD_KEY, "record"), mode, f"{out_root}/{INSIGHT_DIR}").format("text").save()
 
 
 def read_written_insights(spark, out_root: str) -> DataFrame:
-    """The saved insight files of a run, in the form that ``sources.insights`` reads."""
-    files = spark.read.schema(f"value string, {KEY_SCHEMA}").text(f"{out_root}/{INSIGHT_DIR}", wholetext=True)
-    return files.select(narrative.insight_key(F.col("report_type"), F.col("report_date")).alias("object_key"),
+    """The saved insight files of a run, in the form that ``sources.insights`` reads; none if none was written."""
+    files = spark.read.option("recursiveFileLookup", "true").text(f"{out_root}/{INSIGHT_DIR}", wholetext=True)
+    mode, label = (F.regexp_extract("_metadata.file_path", f"/{name}=([^/]+)/", 1) for name in PERIOD_KEY)
+    return files.select(narrative.insight_key(mode, label).alias("object_key"),
                         F.col("_metadata.file_modification_time").alias("last_modified"), F.col("value").alias("body"))
 
 
@@ -113,16 +121,16 @@ def run_reports(sales: DataFrame, mode: str, out_root: str, models: Sequence[tup
     periods.check_mode(mode)
     spark = sales.sparkSession
     bounds = periods.collect_bounds(sales)
-    write_analyses(sales, mode, out_root, bounds)
+    write_analyses(analyses.all_daily_sums(sales), mode, out_root, bounds)
     write_exports(spark, out_root, mode)
 
     b = bundle_from_written(spark, out_root, mode, bounds)
     prompts = bundle.prompts(b).join(narrative.template_narrative(b), PERIOD_KEY)
-    narrations = narrative.narrate(prompts, models, fallback="template")
+    narrations = narrative.narrate(prompts, models, fallback="template", replies=f"{out_root}/{REPLY_DIR}" if models else None)
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     when = wall_clock(run_time)
     records = narrative.insight_records(narrations, when)
-    write_insights(records, out_root)
+    write_insights(records, out_root, [mode])
     return read_analysis(spark, out_root, "top_sellers", mode)
 
 
@@ -131,14 +139,14 @@ def publish_reports(sales: DataFrame, replies: DataFrame, out_root: str, run_tim
 
     Every period gets its top-seller export.  Those that a model answered for
     in ``replies`` get an insight file too; the files are then read back and
-    outlined, one folder of outline rows per document.  A rerun replaces the
-    files of the periods it covers.  Returns one row per period with valid
+    outlined, one folder of outline rows per document.  A rerun replaces all
+    files, also those under labels that have moved.  Returns one row per period with valid
     rows; ``error`` is set, and all else null, where no model answered.
     """
     spark = sales.sparkSession
-    bounds = periods.collect_bounds(sales)
+    bounds, sums = periods.collect_bounds(sales), analyses.all_daily_sums(sales, ["products"])
     for mode in MODES:
-        write_analyses(sales, mode, out_root, bounds, names=["top_sellers"])
+        write_analyses(sums, mode, out_root, bounds, names=["top_sellers"])
         write_exports(spark, out_root, mode)
     days = sales.select("dt").distinct()
     covered = reduce(DataFrame.unionByName, [periods.period_rows(days, mode, bounds).select(*PERIOD_KEY) for mode in MODES])
@@ -147,9 +155,9 @@ def publish_reports(sales: DataFrame, replies: DataFrame, out_root: str, run_tim
     write_insights(records, out_root)
 
     saved = insights.read_insights(read_written_insights(spark, out_root)).join(records.select("object_key"), "object_key", "left_semi")
-    (outline.outline(saved).join(records.select("object_key", *PERIOD_KEY), "object_key").repartition(*PERIOD_KEY)
-     .sortWithinPartitions(*PERIOD_KEY, "line_no").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PERIOD_KEY).parquet(f"{out_root}/{OUTLINE_DIR}"))
+    lines = outline.outline(saved).join(records.select("object_key", *PERIOD_KEY), "object_key")
+    for mode in MODES:
+        _write_by_label(lines, mode, f"{out_root}/{OUTLINE_DIR}", ["line_no"]).format("parquet").save()
     documents = outline_summary(saved).select(*PERIOD_KEY, F.col("object_key").alias("insight_key"), "title",
                                               F.col("output_key").alias("document_key"), "outline_lines")
     found = answered.select(*PERIOD_KEY, "model").join(documents, PERIOD_KEY)
