@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,14 +47,14 @@ def read_events(spark: SparkSession, out: str) -> DataFrame:
 
 
 def register_partitions(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
-                        refresh: Callable[[], None] | None = None, files_per_batch: int | None = None) -> DataFrame:
+                        refresh: Callable[[list[date]], None] | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Track the cleaned day partitions announced by notifications, refreshing the table per batch.
 
     The batch's qualifying files are upserted into a file log by event_id;
     the summary rows of the days the batch touched are then recomputed from
-    the log (reading only those months) and replaced.  ``refresh`` runs
-    after every committed batch, for example ``spark.catalog.recoverPartitions``
-    on the sales table.
+    the log (reading only those months) and replaced.  ``refresh`` runs after
+    every committed batch with the days it announced, for example
+    ``register_days`` on the sales table.
     """
     log, days = f"{out}/files", f"{out}/days"
 
@@ -70,7 +71,7 @@ def register_partitions(spark: SparkSession, source: str, schema, out: str, chec
             upsert.replace_rows(spark, days, DAYS_SCHEMA, DAYS_COLUMNS, "month",
                                 summary.withColumn("month", _month("dt")), replace_on=["dt", "month"])
         if refresh is not None:
-            refresh()
+            refresh(touched)
 
     run_until_idle(file_stream(spark, source, schema, files_per_batch), handle, checkpoint, None)
     return spark.read.schema(DAYS_SCHEMA).parquet(days).select("dt", "first_seen", "files")
