@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.conftest import rows_of_spark
 from tillroll.operators import analyses, bundle, periods
 from tillroll.session import fresh_dir
-from tillroll.sinks import upsert
-from tillroll.streaming import notifications, reports
+from tillroll.sinks import file_table, upsert
+from tillroll.streaming import multipart, notifications, reports
 
 SALES_SCHEMA = "dt string, product_id bigint, store_id bigint, sale_amount double"
 ALL_SALES_SCHEMA = ("dt string, product_id bigint, store_id bigint, city_id bigint, sale_amount double, "
@@ -93,3 +94,23 @@ def test_dedupe_events_across_files(spark):
     days = notifications.register_partitions(spark, f"{landing}/arrival=*", schema, fresh_dir(spark, "days"),
                                              fresh_dir(spark, "ck"), files_per_batch=1)
     assert [tuple(r) for r in days.collect()] == [(dt.date(2024, 4, 10), t, 2)]
+
+
+@pytest.mark.parametrize("order", [0, 1])
+def test_files_in_parts_load_once_complete(spark, tmp_path, order):
+    # Made-up parts, cut inside quotes and line ends; "b" lacks part 2, "c" its end, and "a" has a part after its last one.
+    at = dt.datetime(2024, 5, 1)
+    part = lambda name, no, body, last=False: (name, no, last, at + dt.timedelta(minutes=no), body)
+    a = [part("a", 1, 'date,notes\r'), part("a", 2, '\n2024-01-01,"x\ny"'), part("a", 3, '"z"\n2024-01-02,w', True), part("a", 4, "ignored", True)]
+    rest = [part("b", 1, "date\n"), part("b", 3, "2024-01-01", True), part("c", 1, "date\n")]
+    batches = [[a[2], rest[0], a[0]], [a[0], rest[1], a[3]], [a[1], rest[2]], [a[1], a[2]]]
+    schema = "file_name string, part_no bigint, is_last boolean, received_at timestamp_ntz, body string"
+    landing, ck, out, name = fresh_dir(spark, "landing"), fresh_dir(spark, "ck"), str(tmp_path), f"sales_in_parts_{order}"
+    for i, rows in enumerate(batches[::-1] if order else batches):
+        _arrive(spark, rows, schema, landing, i)
+        loaded = multipart.load_parts(spark, f"{landing}/arrival=*", spark.createDataFrame([], schema).schema, out, name, ck)
+    want = file_table.load_files(spark.createDataFrame([("a", at, "".join(p[4] for p in a[:3]))], "file_name string, last_modified timestamp_ntz, body string"),
+                                 f"{tmp_path}/whole", f"whole_{name}")
+    assert rows_of_spark(file_table.with_other(loaded)) == rows_of_spark(file_table.with_other(want)) and want.count() == 2
+    status = {r.file_name: (r.status, r.missing) for r in multipart.part_status(spark, out).collect()}
+    assert status == {"a": ("ok", []), "b": ("incomplete", [2]), "c": ("incomplete", [2])}

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType, TimestampNTZType
 
 from tillroll.functions.text import title_case
 from tillroll.operators import cleaning
 from tillroll.operators.cleaning import OK, REPAIR_COLUMNS
 from tillroll.operators.periods import restated
-from tillroll.session import fresh_dir
+from tillroll.session import checkpointed, fresh_dir
 from tillroll.sinks import file_table
 from tillroll.sinks import sales_table as sink
 from tillroll.sources.tables import read_table
@@ -196,8 +197,25 @@ def restated_periods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_table_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Columns of the sales table and their kinds, from every accepted upload."""
+    """Columns of the sales table and their kinds, from every accepted upload.
+
+    The uploads are cleaned into a registered table first, which gets every
+    column found, so SQL sees all columns and days at once.
+    """
     raw = raw_lines(spark, root)
+    out = fresh_dir(spark, "sales-columns")
+    days = [row["dt"] for row in sink.clean_and_write(raw, out).select("dt").distinct().collect()]
+    found = checkpointed(_column_kinds(raw))
+    types = {"number": DoubleType(), "text": StringType(), "timestamp": TimestampNTZType()}
+    schema = StructType.fromDDL(sink.CLEANED_SCHEMA)
+    for name, kind, _ in found.collect():
+        if name and name not in schema.names:
+            schema = schema.add(name, types[kind])
+    sink.register_table(spark, out.rsplit("/", 1)[-1].replace("-", "_"), f"{out}/sales", schema, days)
+    return found
+
+
+def _column_kinds(raw: DataFrame) -> DataFrame:
     ok = cleaning.upload_status(raw).where(F.col("status") == OK).select("upload_id")
     kinds = cleaning.column_kinds(raw).join(ok, "upload_id", "left_semi")
     kinds = kinds.where(~F.col("column_name").isin(*HOURS_COLUMNS)).select("upload_id", "column_name", "kind")
