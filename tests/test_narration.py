@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 import json
 
 import pytest
@@ -147,3 +148,45 @@ def test_published_reports(spark, tmp_path):
     assert len([p for p in files if "llm-insights" in str(p)]) == 2
     assert len([p for p in files if "actual-sales" in str(p)]) == 3
     assert publish() == (rows, files)
+
+
+def test_a_prompt_is_answered_once(spark, tmp_path):
+    # A made-up model that leaves a file for every call; the second prompt fails each time.
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def model(prompt):
+        (calls / uuid.uuid4().hex).write_text(prompt)
+        if prompt == "second":
+            raise RuntimeError("model unavailable")
+        return f"answer to {prompt}"
+
+    prompts = spark.createDataFrame([("weekly", "2024-04-10", "first"), ("weekly", "2024-04-17", "second")],
+                                    "report_type string, report_date string, prompt string")
+    asked = narrative.narrate(prompts, [("a", model)], fallback=None, replies=f"{tmp_path}/replies")
+    first, again = rows_of_spark(asked), rows_of_spark(asked)
+    assert first == again and first[0][3] == "answer to first" and first[1][4] == narrative.ALL_FAILED
+    assert sorted(p.read_text() for p in calls.iterdir()) == ["first", "second", "second"]
+
+
+def _made_up_sales(spark, days):
+    rows = [(day, 1, 1, 1, 5.0, 0.0, 0.0, 0.0, 20.0) for day in days]
+    return spark.createDataFrame(rows, "dt string, product_id bigint, store_id bigint, city_id bigint, sale_amount double, "
+                                       "discount double, holiday_flag double, precpt double, avg_temperature double")
+
+
+def test_no_report_stays_under_a_moved_label(spark, tmp_path):
+    report_run.run_reports(_made_up_sales(spark, ["2024-01-01", "2024-01-09"]), "weekly", str(tmp_path))
+    report_run.run_reports(_made_up_sales(spark, ["2024-01-01"]), "monthly", str(tmp_path))
+    report_run.run_reports(_made_up_sales(spark, ["2024-01-01", "2024-01-09", "2024-01-10"]), "weekly", str(tmp_path))
+    for folder in (report_run.EXPORT_DIR, report_run.INSIGHT_DIR):
+        labels = {p.parent.name for p in (tmp_path / folder).rglob("part-*")}
+        assert labels == {"report_date=2024-01", "report_date=2024-01-07", "report_date=2024-01-10"}
+
+
+def test_publishing_without_any_answer(spark, tmp_path):
+    replies = spark.createDataFrame([("weekly", "2024-01-01", 1, "a", "error", None)],
+                                    "report_type string, report_date string, model_rank int, model string, status string, reply string")
+    got = report_run.publish_reports(_made_up_sales(spark, ["2024-01-01"]), replies, str(tmp_path), dt.datetime(2024, 2, 1)).collect()
+    assert sorted((r.report_date, r.insight_key, r.error) for r in got) == [
+        ("2024-01", None, narrative.ALL_FAILED), ("2024-01-01", None, narrative.ALL_FAILED)]

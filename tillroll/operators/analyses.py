@@ -29,6 +29,7 @@ from tillroll.operators.periods import PERIOD_KEY, Bounds, valid_rows, with_peri
 from tillroll.session import checkpointed
 
 TOP_N = 10
+PAIR_GROUP = 200
 BANDS = {"day_type": bands.day_type, "weather": bands.weather, "temp_range": bands.temp_range, "discount_level": bands.discount_level}
 # What the daily sums are kept for, besides the day.
 SUM_KEYS = {"products": ["product_id", "store_id"], "cities": ["city_id"], "conditions": list(BANDS)}
@@ -148,3 +149,36 @@ def from_daily_sums(sums: Mapping[str, DataFrame], mode: str, bounds: Bounds) ->
     """The analyses of all periods of ``mode`` that ``sums`` holds the days for."""
     return {name: analysis(with_period(sums[SUMS_FOR[name]], mode, bounds))
             for name, analysis in ANALYSES.items() if SUMS_FOR[name] in sums}
+
+
+def co_purchases(rows: DataFrame, n: int = TOP_N, amount: str = "sale_amount") -> DataFrame:
+    """Product pairs sold on the most store-days per period, with their lift.
+
+    A basket is what one store sold on one day; a product counts once in it.
+    ``lift`` compares the shared days with what the days of either product
+    would give by chance.
+
+    A store-day with many products has a great many pairs, so its products
+    are dealt into groups of ``PAIR_GROUP``, and every two groups of a basket
+    are paired by a row of their own.
+    """
+    sold = measured(rows, amount).where("sold AND store_id IS NOT NULL AND product_id IS NOT NULL")
+    items = checkpointed(sold.select(*PERIOD_KEY, "store_id", "day", "product_id").distinct())
+    basket = [*PERIOD_KEY, "store_id", "day"]
+    days = items.groupBy(*PERIOD_KEY, "product_id").agg(F.count(F.lit(1)).alias("days"))
+    baskets = items.select(*basket).distinct().groupBy(*PERIOD_KEY).agg(F.count(F.lit(1)).alias("baskets"))
+
+    place = F.floor((F.row_number().over(Window.partitionBy(*basket).orderBy("product_id")) - 1) / PAIR_GROUP)
+    groups = items.withColumn("group", place).groupBy(*basket, "group").agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+    later = groups.select(*basket, F.col("group").alias("later_group"), F.col("products").alias("later"))
+    pairs = groups.join(later, basket).where(F.col("later_group") >= F.col("group"))
+    pairs = pairs.select(*PERIOD_KEY, F.explode("products").alias("product_a"), "later").select(
+        *PERIOD_KEY, "product_a", F.explode("later").alias("product_b")).where("product_a < product_b")
+    shared = pairs.groupBy(*PERIOD_KEY, "product_a", "product_b").agg(F.count(F.lit(1)).alias("shared_days"))
+    ranked = top_k(shared, [F.desc("shared_days"), F.col("product_a"), F.col("product_b")], n)
+    for side in ("a", "b"):
+        own = days.select(*PERIOD_KEY, F.col("product_id").alias(f"product_{side}"), F.col("days").alias(f"days_{side}"))
+        ranked = ranked.join(own, [*PERIOD_KEY, f"product_{side}"])
+    lift = F.col("shared_days") * F.col("baskets") / (F.col("days_a") * F.col("days_b"))
+    return ranked.join(baskets, PERIOD_KEY).select(
+        *PERIOD_KEY, F.col("rank").cast("int"), "product_a", "product_b", "shared_days", "days_a", "days_b", lift.alias("lift"))

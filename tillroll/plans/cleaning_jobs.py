@@ -178,6 +178,13 @@ def replace_recleaned_files(spark: SparkSession, root: str) -> DataFrame:
     return sink.latest_runs(read_table(spark, root, "cleaned_sales"))
 
 
+def repair_sales_table(spark: SparkSession, root: str) -> DataFrame:
+    """The sales table written anew: rows under their real day, outdated cleaning runs dropped, few files a day."""
+    path = fresh_dir(spark, "repaired-sales")
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    return sink.repair_table(read_table(spark, root, "cleaned_sales"), path, f"current_{name}")
+
+
 def _merged_sales(spark: SparkSession, root: str) -> DataFrame:
     """The sales table with the uploads merged in; the merge time is the arrival time of the last upload."""
     raw = raw_lines(spark, root)

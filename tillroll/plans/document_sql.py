@@ -93,3 +93,10 @@ d AS (
 SELECT d.object_key, d.label, c.report_date AS current_label
 FROM d LEFT JOIN cal c ON d.day BETWEEN c.period_start AND c.period_end
 WHERE c.report_date IS NULL OR c.report_date <> d.label"""
+
+REPAIR_SALES_TABLE = """
+SELECT source_file, cleaned_at, strftime(date, '%Y-%m-%d') AS dt, date, product_id, store_id, city_id, city,
+       sale_amount, quantity, discount, holiday_flag, precpt, avg_temperature
+FROM cleaned_sales
+QUALIFY cleaned_at = max(cleaned_at) OVER (PARTITION BY source_file)
+"""

@@ -136,3 +136,11 @@ def report_rerun_plan(spark: SparkSession, root: str) -> DataFrame:
         F.sort_array(F.collect_list(F.when(F.col("written_at") < F.col("newest_data"), output))).alias("outdated"))
     return named.where((F.size("missing") > 0) | (F.size("outdated") > 0)).select(
         *PERIOD_KEY, F.col("missing.name").alias("missing"), F.col("outdated.name").alias("outdated"), "newest_data")
+
+
+def co_purchase_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Products most often sold in the same store on the same day, per weekly and monthly period."""
+    sales = sales_table(spark, root).select("dt", "store_id", "product_id", "sale_amount")
+    bounds = periods.collect_bounds(sales)
+    weekly, monthly = (analyses.co_purchases(periods.period_rows(sales, mode, bounds)) for mode in (WEEKLY, MONTHLY))
+    return weekly.unionByName(monthly)

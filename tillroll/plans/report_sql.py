@@ -213,3 +213,32 @@ g AS (
 )
 SELECT report_type, report_date, missing, outdated, newest FROM g
 WHERE len(missing) > 0 OR len(outdated) > 0"""
+
+CO_PURCHASE_PAIRS = """
+WITH valid AS (
+    SELECT try_cast(dt AS DATE) AS day, store_id, product_id, sale_amount FROM cleaned_sales
+    WHERE regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(dt AS DATE) IS NOT NULL
+), bounds AS (SELECT min(day) AS lo, max(day) AS hi FROM valid
+), items AS (
+    SELECT DISTINCT day, store_id, product_id FROM valid
+    WHERE sale_amount > 0 AND store_id IS NOT NULL AND product_id IS NOT NULL
+), placed AS (
+    SELECT 'weekly' AS report_type, strftime(least(lo + CAST(7 * ((day - lo) // 7) + 6 AS INTEGER), hi), '%Y-%m-%d') AS report_date, items.*
+    FROM items, bounds
+    UNION ALL SELECT 'monthly', strftime(day, '%Y-%m'), items.* FROM items
+), product_days AS (
+    SELECT report_type, report_date, product_id, count(*) AS days FROM placed GROUP BY ALL
+), baskets AS (
+    SELECT report_type, report_date, count(DISTINCT (store_id, day)) AS n FROM placed GROUP BY ALL
+), pairs AS (
+    SELECT a.report_type, a.report_date, a.product_id AS product_a, b.product_id AS product_b, count(*) AS shared_days
+    FROM placed a JOIN placed b USING (report_type, report_date, store_id, day) WHERE a.product_id < b.product_id GROUP BY ALL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY report_type, report_date ORDER BY shared_days DESC, product_a, product_b) AS rank FROM pairs
+)
+SELECT report_type, report_date, CAST(rank AS INTEGER) AS rank, product_a, product_b, shared_days, a.days AS days_a, b.days AS days_b,
+       shared_days * n / (a.days * b.days) AS lift
+FROM ranked JOIN baskets USING (report_type, report_date)
+JOIN product_days a USING (report_type, report_date) JOIN product_days b USING (report_type, report_date)
+WHERE rank <= 10 AND a.product_id = product_a AND b.product_id = product_b
+"""
