@@ -133,15 +133,25 @@ def test_proximity_match(spark):
     assert [(r.doc_id, list(r.phrases)) for r in found] == [(0, [])]
 
 
-def test_raking_meets_all_targets():
+def test_raking_meets_all_targets(spark):
     rng = np.random.default_rng(3)
     cells = {(a, b): float(w) for (a, b), w in zip([(x, y) for x in "pqr" for y in "st"], rng.uniform(1, 50, 6), strict=True)}
-    targets = [{"p": 0.5, "q": 0.3, "r": 0.2}, {"s": 0.7, "t": 0.3}]
-    factors = mixing.rake(cells, targets)
+    targets = {"kind": {"p": 0.5, "q": 0.3, "r": 0.2}, "place": {"s": 0.7, "t": 0.3}}
+    table = spark.createDataFrame(list(cells.items()), "labels struct<kind: string, place: string>, weight double")
+    wanted = {name: spark.createDataFrame(list(target.items()), "value string, wanted double") for name, target in targets.items()}
+    factors = {tuple(r.labels): r.factor for r in mixing.rake(table, wanted).collect()}
     total = sum(cells[c] * factors[c] for c in cells)
-    for side, target in enumerate(targets):
+    for side, target in enumerate(targets.values()):
         for label, share in target.items():
-            assert sum(cells[c] * factors[c] for c in cells if c[side] == label) / total == pytest.approx(share, abs=1e-6)
+            assert sum(cells[c] * factors[c] for c in cells if c[side] == label) / total == pytest.approx(share, abs=1e-5)
+
+
+def test_values_without_a_target_keep_their_share(spark):
+    docs = spark.range(30000).select(F.col("id").alias("doc_id"), F.element_at(F.array(*map(F.lit, "aabbbc")), (F.col("id") % 6 + 1).cast("int")).alias("lang"))
+    drawn = mixing.mix(docs, {"lang": F.col("lang")}, F.lit(1), {"lang": {"a": 0.5, "b": 0.5}})
+    counts = {r.lang: r["count"] for r in drawn.groupBy("row.lang").count().collect()}
+    total = sum(counts.values())
+    assert [counts[v] / total for v in "abc"] == pytest.approx([5 / 12, 5 / 12, 1 / 6], abs=0.02)
 
 
 def test_mixture_draws_towards_targets(spark):
@@ -159,9 +169,7 @@ def test_rare_values_meet_their_targets(spark):
     assert counts["rare"] == 200 and abs(counts["common"] - 800) < 150
 
 
-@pytest.mark.parametrize("at_once", [mixing.CELLS_AT_ONCE, 0], ids=["one process", "tables"])
-def test_many_small_sources_are_balanced(spark, monkeypatch, at_once):
-    monkeypatch.setattr(mixing, "CELLS_AT_ONCE", at_once)
+def test_many_small_sources_are_balanced(spark):
     # 120 sources of 140, 280 or 420 documents, two in seven of them German.
     row = F.explode(F.sequence(F.lit(1), (F.col("id") % 3 + 1) * 140)).alias("row")
     docs = spark.range(120).select(F.col("id").cast("string").alias("source"), row)

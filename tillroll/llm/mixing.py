@@ -8,14 +8,18 @@ fitting).  Documents are then sampled with the probabilities that follow.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import documents, saved
 
-CELLS_AT_ONCE = 50_000
+# Wanted shares of all tokens; sources are evened out instead, as they differ from corpus to corpus.
+TARGETS = {
+    "lang": {"en": 0.56, "de": 0.15, "fr": 0.15, "es": 0.14},
+    "topic": {"prose": 0.94, "legal": 0.02, "contact": 0.02, "tabular": 0.02},
+}
 
 
 def topic_of(text: Column) -> Column:
@@ -28,51 +32,26 @@ def topic_of(text: Column) -> Column:
     )
 
 
-def rake(weights: Mapping[tuple, float], targets: list[Mapping[str, float]], rounds: int = 200, tolerance: float = 1e-9) -> dict[tuple, float]:
-    """Factor for every cell of ``weights`` under which the shares of each label meet ``targets``.
-
-    Targets of labels without weight are ignored and the rest scaled to one;
-    labels without a target keep nothing.
-    """
-    cells = list(weights)
-    if not cells:
-        return {}
-    start = np.array([weights[cell] for cell in cells], float)
-    fitted = start.copy()
-    sides = []
-    for i, target in enumerate(targets):
-        labels, index = np.unique([cell[i] for cell in cells], return_inverse=True)
-        wanted = np.array([target.get(str(label), 0.0) for label in labels])
-        if wanted.sum() <= 0:
-            raise ValueError("no label with weight has a target above zero")
-        sides.append((index, len(labels), wanted / wanted.sum()))
-    for _ in range(rounds):
-        worst = 0.0
-        for index, n, wanted in sides:
-            share = np.bincount(index, fitted, n) / max(fitted.sum(), 1e-300)
-            ratio = np.divide(wanted, share, out=np.zeros(n), where=share > 0)
-            fitted = fitted * ratio[index]
-            worst = max(worst, np.abs(share - wanted).max())
-        if worst < tolerance:
-            break
-    return dict(zip(cells, np.divide(fitted, start, out=np.zeros(len(cells)), where=start > 0).tolist(), strict=True))
-
-
 def _wanted(cells: DataFrame, name: str, total: float, given: Mapping[str, float] | None, evenness: float) -> DataFrame:
     """``value, wanted``: the target of every value of a label that has weight."""
     shares = cells.groupBy(F.col(f"labels.{name}").alias("value")).agg((F.sum("weight") / total).alias("share")).where("share > 0")
     if not given:
         return shares.select("value", F.pow("share", F.lit(1 - evenness)).alias("wanted"))
     named = cells.sparkSession.createDataFrame([(value, float(share)) for value, share in given.items()], "value string, wanted double")
-    return shares.join(named, "value", "left").select("value", F.coalesce("wanted", F.lit(0.0)).alias("wanted"))
+    both = saved(shares.join(named, "value", "left"), "mixture-named")
+    unnamed, asked = both.agg(F.sum(F.when(F.col("wanted").isNull(), F.col("share"))), F.sum("wanted")).first()
+    if not asked:
+        raise ValueError(f"no {name} with weight has a target above zero")
+    rest = F.lit((1 - (unnamed or 0.0)) / asked)
+    return both.select("value", F.coalesce(F.col("wanted") * rest, "share").alias("wanted"))
 
 
-def rake_table(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
-    """``labels, factor`` as ``rake`` finds them, for any number of ``cells`` (``labels, weight``).
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
+    """``labels, factor`` for all ``cells`` (``labels, weight``), under which the shares of each label meet its targets.
 
-    ``targets`` holds a table ``value, wanted`` for each label.  The factor of
-    a cell is the product of one factor for each of its values, so only the
-    factors of the values are written in each round.
+    ``targets`` holds a table ``value, wanted`` for each label, scaled to one
+    here.  The factor of a cell is the product of one factor for each of its
+    values, so only the factors of the values are written in each round.
     """
     total = cells.agg(F.sum("weight")).first()[0]
     wanted, factors = {}, {}
@@ -92,7 +71,6 @@ def rake_table(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: int =
         return found
 
     for _ in range(rounds):
-        worst = 0.0
         for name in targets:
             others = scaled([other for other in targets if other != name])
             sums = others.groupBy(F.col(f"labels.{name}").alias("value")).agg((F.sum(F.col("weight") * F.col("factor")) / total).alias("share"))
@@ -105,8 +83,8 @@ def rake_table(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: int =
                 ),
                 "mixture-factors",
             )
-            worst = max(worst, factors[name].agg(F.max("off")).first()[0])
-        if worst < tolerance:
+        off = reduce(DataFrame.unionAll, [table.select("off") for table in factors.values()])
+        if off.agg(F.max("off")).first()[0] < tolerance:
             break
     return scaled(list(targets)).select("labels", "factor")
 
@@ -116,13 +94,14 @@ def mix(
     labels: Mapping[str, Column],
     weight: Column,
     targets: Mapping[str, Mapping[str, float]] | None = None,
-    evenness: float = 0.1,
+    evenness: float = 0.3,
     seed: int = 17,
 ) -> DataFrame:
     """A sample of ``docs`` whose expected token weights meet the targets of every label.
 
-    ``targets`` gives wanted shares by label name and value; values that it
-    does not name keep nothing.  A label without targets is evened out: each
+    ``targets`` gives wanted shares by label name and value.  Values that it
+    does not name keep their present share, and the named ones divide the
+    rest.  A label without targets is evened out: each
     value gets its present share to the power ``1 - evenness``.  Every value
     counts by itself, however rare.  A missing label is an ordinary value.
     The scarcest combination is kept whole; all others are sampled in
@@ -138,28 +117,22 @@ def mix(
     )
     # Not a group per value alone: all combinations in one pass over the texts.
     cells = saved(named.groupBy("labels").agg(F.sum("weight").alias("weight")), "label-weights")
-    total, n_cells = cells.agg(F.sum("weight"), F.count("*")).first()
+    total = cells.agg(F.sum("weight")).first()[0]
     if not total:
         return named.select("row", "labels", F.lit(1.0).alias("probability"))
     wanted = {name: _wanted(cells, name, total, (targets or {}).get(name), evenness) for name in labels}
-    if n_cells <= CELLS_AT_ONCE:
-        factors = rake({tuple(c.labels): c.weight for c in cells.collect()}, [dict(target.collect()) for target in wanted.values()])
-        most = max(factors.values())
-        schema = cells.select("labels", F.col("weight").alias("probability")).schema
-        rates = F.broadcast(docs.sparkSession.createDataFrame([(key, factor / most) for key, factor in factors.items()], schema))
-    else:
-        factors = saved(rake_table(cells, wanted), "mixture-rates")
-        most = factors.agg(F.max("factor")).first()[0]
-        rates = factors.select("labels", (F.col("factor") / most).alias("probability"))
+    factors = saved(rake(cells, wanted), "mixture-rates")
+    most = factors.agg(F.max("factor")).first()[0]
+    rates = factors.select("labels", (F.col("factor") / most).alias("probability"))
     draw = F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return named.join(rates, "labels").where(draw < F.col("probability")).select("row", "labels", "probability")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] = TARGETS, **options) -> DataFrame:
     """``mix`` by source, language and topic, weighted by the number of words."""
     text = F.coalesce("text", F.lit(""))
     labels = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(text)}
-    return mix(docs, labels, F.regexp_count(text, F.lit(r"\S+")), **options)
+    return mix(docs, labels, F.regexp_count(text, F.lit(r"\S+")), targets, **options)
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:
