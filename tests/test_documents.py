@@ -9,6 +9,7 @@ from tillroll.operators import catalog, outline
 from tillroll.plans import cleaning_jobs, document_jobs, document_sql
 
 SQL_JOBS = [
+    (cleaning_jobs, "repair_sales_table"),
     (document_jobs, "report_catalog"), (document_jobs, "send_report_digest"),
     (cleaning_jobs, "latest_upload_per_file"), (cleaning_jobs, "replace_recleaned_files"),
     (cleaning_jobs, "upload_header_variants"), (document_jobs, "read_insight_files"),

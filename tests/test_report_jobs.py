@@ -8,6 +8,7 @@ from tillroll.plans import report_jobs, report_sql
 from tests.conftest import assert_same_rows, data_dir, duck
 
 JOBS = [
+    "co_purchase_pairs",
     "top_sellers_weekly", "top_sellers_monthly", "holiday_sales_weekly", "holiday_sales_monthly",
     "weather_impact_weekly", "weather_impact_monthly", "weekly_trend_weekly", "weekly_trend_monthly",
     "discount_impact_weekly", "discount_impact_monthly", "sales_by_city_weekly", "sales_by_city_monthly",
