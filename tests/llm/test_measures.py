@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -125,12 +126,19 @@ def test_benchmark_passages(spark):
     assert any(n for _, _, n, _ in want)
 
 
-def test_proximity_match(spark):
-    item = "alpha bravo charlie delta echo foxtrot golf hotel india juliet kilo lima"
-    texts = [item.replace("echo", "or the"), "alpha and nothing else"]
+def _words_changed(text, every, start=4):
+    return " ".join("changed" if i % every == start else word for i, word in enumerate(text.split()))
+
+
+def test_passages_with_changed_words_are_near(spark):
+    rng = random.Random(8)
+    items = [" ".join(corpus.prose(rng, n).split()) for n in (12, 20, 40, 60)]
+    texts = [f"{corpus.prose(rng, 30)} {_words_changed(item, 9)} {corpus.prose(rng, 30)}" for item in items]
+    texts += [f"{corpus.prose(rng, 200)}" for _ in range(20)] + [" ".join(items[2].split()[::-1]), items[3]]
     docs = corpus.frame(spark, [(i, t, "en", "s", 1, None, None) for i, t in enumerate(texts)])
-    found = decontamination.find_passages(docs, spark.createDataFrame([(1, item)], "item_id int, text string"), near_terms=2).collect()
-    assert [(r.doc_id, list(r.phrases)) for r in found] == [(0, [])]
+    found = decontamination.contamination(docs, spark.createDataFrame(list(enumerate(items)), "item_id int, text string")).collect()
+    assert {r.doc_id: r.near_items for r in found if r.near_items} == {0: ["0"], 1: ["1"], 2: ["2"], 3: ["3"], 25: ["3"]}
+    assert {r.doc_id for r in found if r.n_hit} == {25}
 
 
 def test_raking_meets_all_targets(spark):
@@ -139,7 +147,7 @@ def test_raking_meets_all_targets(spark):
     targets = {"kind": {"p": 0.5, "q": 0.3, "r": 0.2}, "place": {"s": 0.7, "t": 0.3}}
     table = spark.createDataFrame(list(cells.items()), "labels struct<kind: string, place: string>, weight double")
     wanted = {name: spark.createDataFrame(list(target.items()), "value string, wanted double") for name, target in targets.items()}
-    factors = {tuple(r.labels): r.factor for r in mixing.rake(table, wanted).collect()}
+    factors = {tuple(r.labels): r.factor for r in mixing.rake(table, wanted, tolerance=1e-6).collect()}
     total = sum(cells[c] * factors[c] for c in cells)
     for side, target in enumerate(targets.values()):
         for label, share in target.items():
@@ -194,3 +202,34 @@ def test_stages_keep_columns_and_clean_documents(spark, rows):
             assert rows == [] or {1, 2, 9} <= ids, name
         else:
             kept.collect()
+
+
+def test_every_stage_removes_what_it_is_for(spark):
+    root = data_dir("sf0.1")
+    stages = dict(corpus_pipeline.STAGES)
+    rng = random.Random(6)
+    good = [corpus.prose(rng, 150) for _ in range(6)]
+    item = spark.read.parquet(f"{root}/benchmark.parquet").orderBy(F.desc(F.length("text"))).first().text
+    passage = "one line that repeats\nanother line that repeats\nthe last line that repeats"
+
+    def kept(stage, texts):
+        rows = [(i, text, "en", "s", len(text), None, None) for i, text in texts]
+        return sorted((r.doc_id if r.doc_id is not None else -1, r.text) for r in stages[stage](spark, corpus.frame(spark, rows), root).collect())
+
+    lines = [(0, f"{passage}\n{good[0]}"), (1, f"{good[1]}\n{passage}")]
+    assert kept("line dedup", lines) == [lines[0], (1, good[1])]
+    # A repeated row, a copy, a near copy and two copies without an id.
+    copies = [(0, good[0]), (0, good[0]), (1, good[0]), (2, good[0] + " more"), (3, good[3]), (None, good[4]), (None, good[4])]
+    assert kept("near dedup", copies) == [(-1, good[4]), (0, good[0]), (3, good[3])]
+    benchmark = [(0, good[0]), (1, f"{good[1]} {item} {good[2]}"), (2, f"{good[1]} {_words_changed(item, 9)} {good[2]}")]
+    assert kept("decontamination", benchmark) == [(0, good[0])]
+    # Junk and good documents of the corpus, told apart by their labels.
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    left = stages["quality classifier"](spark, docs, root).join(labels, "doc_id").groupBy("quality").count().collect()
+    there = {r.quality: r["count"] for r in docs.join(labels, "doc_id").groupBy("quality").count().collect()}
+    shares = {r.quality: r["count"] / there[r.quality] for r in left}
+    assert shares[1] > 0.98 and shares.get(0, 0) < 0.1
+    mixed = stages["mixing"](spark, docs, root)
+    share = {r.lang: r.words for r in mixed.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("words")).collect()}
+    assert share["es"] / sum(share.values()) == pytest.approx(mixing.TARGETS["lang"]["es"], abs=0.02)

@@ -2,7 +2,9 @@
 
 The index holds the positions of the rarest benchmark words only: every run of
 words that counts as a match contains its own rarest word, so the postings of
-these few words, aligned to the benchmark by offset, lead to every match.
+these few words, aligned to the benchmark by offset, lead to every match.  A
+passage with words changed is found by proximity: the rarest third of an
+item's words are anchors, and enough of them stand where the item has them.
 Everything runs as built-in column expressions.
 """
 
@@ -64,7 +66,7 @@ def find_passages(
     docs: DataFrame,
     items: DataFrame,
     run: int = 10,
-    near_terms: int = 3,
+    near_share: float = 0.5,
     slack: int = 5,
     doc_id: str = "doc_id",
     item_id: str = "item_id",
@@ -74,10 +76,12 @@ def find_passages(
 
     ``phrases`` lists the spans ``first..last`` (words counted from 0) in
     which ``run`` or more consecutive item words stand; an item of fewer words
-    has to stand there as a whole.  A place without phrases is a proximity
-    match: at least ``near_terms`` rare words of the item stand there, each
-    within ``slack`` words of where the item has it.  Words are compared with
-    A-Z lower-cased.  Missing and empty texts match nothing.
+    has to stand there as a whole.  ``near`` marks a proximity match: of the
+    item's anchors (a third of its words, three at least) a share of
+    ``near_share``, and no fewer than three, stand there, each within
+    ``slack`` words of the one before.  Words are compared with A-Z
+    lower-cased.  Missing and empty texts match nothing, and rows that repeat
+    a document or an item count once.
     """
     corpus = _split_words(keyed_texts(docs, doc_id, text_col))
     wanted = _split_words(
@@ -89,12 +93,14 @@ def find_passages(
 
     # The rarest word of every run of words; runs that share it need it once.
     spread = Window.partitionBy("item_id", "words").orderBy("item_at")
-    ranked = item_words.join(frequency, "key").withColumn("rarity", F.struct("count", "item_at"))
+    # Words that the corpus lacks are the rarest: no run with one can match, and as anchors they count as not found.
+    counted = item_words.join(frequency, "key", "left").fillna(0, ["count"])
+    ranked = counted.withColumn("rarity", F.struct("count", "item_at"))
     rarest = ranked.withColumn("rarest", F.min("rarity").over(spread.rangeBetween(0, run - 1)))
     ahead = F.least(F.size("words"), F.lit(run))
     complete = F.col("item_at") + ahead <= F.size("words")
     before, after = _around(F.col("words"), F.col("rarest.item_at"), run - 1)
-    pivots = saved(
+    pivots = (
         rarest.where(complete)
         .select(
             "item_id",
@@ -105,10 +111,14 @@ def find_passages(
             before.alias("item_before"),
             after.alias("item_after"),
         )
-        .distinct(),
-        "benchmark-index",
+        .distinct()
     )
-    keys = saved(pivots.select("key").distinct(), "rare-words")
+    n_anchors = F.greatest(F.ceil(F.size("words") / 3), F.lit(3))
+    anchors = ranked.withColumn("place", F.dense_rank().over(spread.orderBy("rarity"))).where(F.col("place") <= n_anchors).select(
+        "item_id", "key", "term", "item_at", F.greatest(F.ceil(n_anchors * near_share), F.lit(3)).alias("anchors_needed")
+    )
+    index = saved(pivots.join(anchors.distinct(), ["item_id", "key", "term", "item_at"], "full"), "benchmark-index")
+    keys = saved(index.groupBy("key").agg(F.bool_or(F.col("needed").isNotNull()).alias("pivot")), "rare-words")
     before, after = _around(F.col("words"), F.col("at"), run - 1)
     postings = saved(
         _postings(
@@ -120,15 +130,16 @@ def find_passages(
             "version",
             (F.col("at") - (F.get("words", F.lit(0)) == "").cast("int")).alias("at"),
             ascii_lower("word").alias("term"),
-            F.transform(before, ascii_lower).alias("before"),
-            F.transform(after, ascii_lower).alias("after"),
+            # Anchors that open no phrase need no words around them.
+            F.when(F.col("pivot"), F.transform(before, ascii_lower)).alias("before"),
+            F.when(F.col("pivot"), F.transform(after, ascii_lower)).alias("after"),
         ),
         "postings",
     )
     back, ahead = _equal_run(F.col("before"), F.col("item_before")), _equal_run(F.col("after"), F.col("item_after"))
     aligned = (
-        postings.join(pivots, ["key", "term"])
-        .select("doc_id", "version", "item_id", "at", "item_at", "needed", back.alias("back"), ahead.alias("ahead"))
+        postings.join(index, ["key", "term"])
+        .select("doc_id", "version", "item_id", "at", "item_at", "needed", "anchors_needed", back.alias("back"), ahead.alias("ahead"))
         .withColumn("start", F.col("at") - F.col("item_at"))
         .withColumn(
             "phrase",
@@ -146,25 +157,31 @@ def find_passages(
         .groupBy("doc_id", "version", "item_id", "place")
         .agg(
             F.collect_set("phrase").alias("phrases"),
-            F.count_distinct("item_at").alias("n_terms"),
+            F.coalesce(F.count_distinct(F.when(F.col("anchors_needed").isNotNull(), F.col("item_at"))) >= F.max("anchors_needed"), F.lit(False)).alias("near"),
             F.min("at").cast("long").alias("first_term"),
             F.max("at").cast("long").alias("last_term"),
         )
-        .where((F.size("phrases") > 0) | (F.col("n_terms") >= near_terms))
+        .where((F.size("phrases") > 0) | F.col("near"))
     )
 
 
 def contamination(docs: DataFrame, items: DataFrame, run: int = 10) -> DataFrame:
     """Words of every document that stand in a phrase of ``items``, with the items found.
 
-    One row per row of ``docs``: ``doc_id, version, n_words, n_hit, items``.
+    One row per row of ``docs``: ``doc_id, version, n_words, n_hit, items``,
+    and ``near_items``, those found by proximity.
     """
-    found = find_passages(docs, items, run).where(F.size("phrases") > 0)
+    item = F.col("item_id").cast("string")
     hits = (
-        found.select("doc_id", "version", "item_id", F.explode("phrases").alias("span"))
-        .select("doc_id", "version", "item_id", F.explode(F.sequence("span.first", "span.last")).alias("word"))
+        find_passages(docs, items, run)
+        .select("doc_id", "version", item.alias("item"), "near", F.explode_outer("phrases").alias("span"))
+        .select("doc_id", "version", "item", "near", F.explode_outer(F.sequence("span.first", "span.last")).alias("word"))
         .groupBy("doc_id", "version")
-        .agg(F.count_distinct("word").alias("n_hit"), F.collect_set(F.col("item_id").cast("string")).alias("items"))
+        .agg(
+            F.count_distinct("word").alias("n_hit"),
+            F.collect_set(F.when(F.col("word").isNotNull(), F.col("item"))).alias("items"),
+            F.collect_set(F.when(F.col("near"), F.col("item"))).alias("near_items"),
+        )
     )
     sizes = _split_words(keyed_texts(docs)).select("doc_id", "version", _n_words(F.col("words")).cast("long").alias("n_words"))
     return sizes.join(hits, same_document(sizes, hits), "left").select(
@@ -172,7 +189,7 @@ def contamination(docs: DataFrame, items: DataFrame, run: int = 10) -> DataFrame
         sizes["version"],
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        *[F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("items", "near_items")],
     )
 
 
@@ -186,4 +203,5 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_sort("near_items").alias("near_items"),
     )

@@ -46,12 +46,13 @@ def _wanted(cells: DataFrame, name: str, total: float, given: Mapping[str, float
     return both.select("value", F.coalesce(F.col("wanted") * rest, "share").alias("wanted"))
 
 
-def rake(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: int = 20, tolerance: float = 1e-4) -> DataFrame:
     """``labels, factor`` for all ``cells`` (``labels, weight``), under which the shares of each label meet its targets.
 
     ``targets`` holds a table ``value, wanted`` for each label, scaled to one
     here.  The factor of a cell is the product of one factor for each of its
     values, so only the factors of the values are written in each round.
+    Targets that exclude each other are met as far as ``rounds`` gets.
     """
     total = cells.agg(F.sum("weight")).first()[0]
     wanted, factors = {}, {}
