@@ -22,6 +22,11 @@ def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
     return row.join(named, same, "left_anti").select("row.*")
 
 
+def _once(docs: DataFrame) -> DataFrame:
+    """One row for every id and text."""
+    return docs.dropDuplicates(["doc_id", "text"])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality classifier takes for junk."""
     model = quality_model.train(docs, spark.read.parquet(f"{root}/labels.parquet"))
@@ -40,7 +45,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of every near-duplicate class, and all documents without words."""
+    """Keep the first document of every near-duplicate class, and all documents without words.
+
+    Rows that repeat each other are one document.
+    """
+    docs = saved(_once(docs), "distinct-documents")
     classes = saved(near_dedup.near_duplicates(docs).where("class IS NOT NULL"), "near-duplicates")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "version")
     first = classes.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -48,9 +57,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that repeat a passage of the benchmark."""
-    found = decontamination.find_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return _without(docs, found.where(F.size("phrases") > 0))
+    """Drop documents that repeat a passage of the benchmark, also with some words changed."""
+    return _without(docs, decontamination.find_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet")))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
