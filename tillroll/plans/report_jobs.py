@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum
-from tillroll.operators import analyses, periods
+from tillroll.operators import analyses, drivers, periods
 from tillroll.operators.periods import MODES, MONTHLY, PERIOD_KEY, WEEKLY
 from tillroll.sources.tables import read_table
 
@@ -144,3 +144,8 @@ def co_purchase_pairs(spark: SparkSession, root: str) -> DataFrame:
     bounds = periods.collect_bounds(sales)
     weekly, monthly = (analyses.co_purchases(periods.period_rows(sales, mode, bounds)) for mode in (WEEKLY, MONTHLY))
     return weekly.unionByName(monthly)
+
+
+def sales_drivers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """What holidays, weather and discounts each add to a sale of the same product, per month."""
+    return drivers.sales_drivers(periods.period_rows(sales_table(spark, root).select(*ANALYSIS_COLUMNS), MONTHLY))
