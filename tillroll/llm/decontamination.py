@@ -130,13 +130,14 @@ def find_passages(
             "version",
             (F.col("at") - (F.get("words", F.lit(0)) == "").cast("int")).alias("at"),
             ascii_lower("word").alias("term"),
-            # Anchors that open no phrase need no words around them.
-            F.when(F.col("pivot"), F.transform(before, ascii_lower)).alias("before"),
-            F.when(F.col("pivot"), F.transform(after, ascii_lower)).alias("after"),
+            # Anchors that open no phrase need no words around them.  The words travel joined: an array
+            # function with a lambda here would copy the whole document for every posting.
+            F.when(F.col("pivot"), ascii_lower(F.array_join(before, " "))).alias("before"),
+            F.when(F.col("pivot"), ascii_lower(F.array_join(after, " "))).alias("after"),
         ),
         "postings",
     )
-    back, ahead = _equal_run(F.col("before"), F.col("item_before")), _equal_run(F.col("after"), F.col("item_after"))
+    back, ahead = (_equal_run(F.split(side, " "), F.col(f"item_{side}")) for side in ("before", "after"))
     aligned = (
         postings.join(index, ["key", "term"])
         .select("doc_id", "version", "item_id", "at", "item_at", "needed", "anchors_needed", back.alias("back"), ahead.alias("ahead"))
