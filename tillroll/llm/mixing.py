@@ -90,6 +90,13 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: int = 20, t
     return scaled(list(targets)).select("labels", "factor")
 
 
+def _scale(cells: DataFrame, most: float, needed: float) -> float:
+    """The smallest multiple of all factors, in steps of a root of two, that keeps the weight ``needed``."""
+    scales = [2 ** (step / 2) / most for step in range(100)]
+    kept = cells.agg(*[F.sum(F.col("weight") * F.least(F.col("factor") * scale, F.lit(1.0))) for scale in scales]).first()
+    return next((scale for scale, weight in zip(scales, kept, strict=True) if weight >= needed), scales[-1])
+
+
 def mix(
     docs: DataFrame,
     labels: Mapping[str, Column],
@@ -97,6 +104,7 @@ def mix(
     targets: Mapping[str, Mapping[str, float]] | None = None,
     evenness: float = 0.3,
     seed: int = 17,
+    keep: float = 0.0,
 ) -> DataFrame:
     """A sample of ``docs`` whose expected token weights meet the targets of every label.
 
@@ -109,6 +117,10 @@ def mix(
     proportion, by a hash of the whole row, so a rerun draws the same
     documents.
 
+    One scarce combination can leave little of all others.  Where less than
+    the share ``keep`` of all weight would remain, scarce combinations are
+    kept whole and fall short of their targets, so that the rest stays.
+
     Each result holds the ``row``, its ``labels`` and its ``probability``.
     """
     named = docs.select(
@@ -124,7 +136,8 @@ def mix(
     wanted = {name: _wanted(cells, name, total, (targets or {}).get(name), evenness) for name in labels}
     factors = saved(rake(cells, wanted), "mixture-rates")
     most = factors.agg(F.max("factor")).first()[0]
-    rates = factors.select("labels", (F.col("factor") / most).alias("probability"))
+    scale = _scale(cells.join(factors, "labels"), most, keep * total) if keep else 1 / most
+    rates = factors.select("labels", F.least(F.col("factor") * scale, F.lit(1.0)).alias("probability"))
     draw = F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return named.join(rates, "labels").where(draw < F.col("probability")).select("row", "labels", "probability")
 
