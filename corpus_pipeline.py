@@ -62,8 +62,8 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, root: str)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet their target weights."""
-    return mixing.mixed_documents(docs).select("row.*", F.col("labels.topic").alias("mixture_topic"), F.col("probability").alias("mixture_probability"))
+    """Sample documents so that sources, languages and topics meet their target weights, as far as half of all words stay."""
+    return mixing.mixed_documents(docs, keep=0.5).select("row.*", F.col("labels.topic").alias("mixture_topic"), F.col("probability").alias("mixture_probability"))
 
 
 STAGES = [
