@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import wall_clock
@@ -23,6 +23,15 @@ DIGEST_GREETING = "Hi,\n\nHere are the latest reports:\n\n"
 DIGEST_SIGN_OFF = "Best,\nReport Bot"
 
 
+def output_keys() -> dict[str, Column]:
+    """The object key of every output that the period of a row should have."""
+    return {
+        "export": F.format_string("actual-sales/%s/actual_%s.csv", "report_type", "report_date"),
+        "insight": F.format_string("llm-insights/%s/report_%s.json", "report_type", "report_date"),
+        "document": F.format_string("pdf-reports/%s/Sales_%s_%s.pdf", "report_type", F.initcap("report_type"), "report_date"),
+    }
+
+
 def report_documents(listing: DataFrame) -> DataFrame:
     """Report documents in the listing, with type, date and digest order rank."""
     key = F.col("object_key")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum
-from tillroll.operators import analyses, drivers, periods
+from tillroll.operators import analyses, catalog, drivers, periods
 from tillroll.operators.periods import MODES, MONTHLY, PERIOD_KEY, WEEKLY
 from tillroll.sources.tables import read_table
 
@@ -121,13 +121,8 @@ def report_rerun_plan(spark: SparkSession, root: str) -> DataFrame:
     bounds = periods.collect_bounds(sales)
     newest = [periods.period_rows(sales, mode, bounds).groupBy(*PERIOD_KEY).agg(F.max("cleaned_at").alias("newest_data"))
               for mode in MODES]
-    keys = {
-        "export": F.format_string("actual-sales/%s/actual_%s.csv", *PERIOD_KEY),
-        "insight": F.format_string("llm-insights/%s/report_%s.json", *PERIOD_KEY),
-        "document": F.format_string("pdf-reports/%s/Sales_%s_%s.pdf", "report_type", F.initcap("report_type"), "report_date"),
-    }
     outputs = F.array(*[F.struct(F.lit(i).alias("place"), F.lit(name).alias("name"), key.alias("object_key"))
-                        for i, (name, key) in enumerate(keys.items())])
+                        for i, (name, key) in enumerate(catalog.output_keys().items())])
     expected = newest[0].unionByName(newest[1]).select("*", F.inline(outputs))
     listed = read_table(spark, root, "bucket_listing").groupBy("object_key").agg(F.max("last_modified").alias("written_at"))
     output = F.struct("place", "name")
