@@ -26,10 +26,12 @@ from tillroll.functions import bands
 from tillroll.functions.dates import monday_of
 from tillroll.functions.money import cents_to_value, rounded_mean, to_cents
 from tillroll.operators.periods import PERIOD_KEY, Bounds, valid_rows, with_period
-from tillroll.session import checkpointed
+from tillroll.session import checkpointed, saved
 
 TOP_N = 10
-PAIR_GROUP = 200
+# Products whose pairs are counted first, and groups that the products of a basket are dealt into.
+LEADERS = 50
+PAIR_GROUPS = 32
 BANDS = {"day_type": bands.day_type, "weather": bands.weather, "temp_range": bands.temp_range, "discount_level": bands.discount_level}
 # What the daily sums are kept for, besides the day.
 SUM_KEYS = {"products": ["product_id", "store_id"], "cities": ["city_id"], "conditions": list(BANDS)}
@@ -151,6 +153,27 @@ def from_daily_sums(sums: Mapping[str, DataFrame], mode: str, bounds: Bounds) ->
             for name, analysis in ANALYSES.items() if SUMS_FOR[name] in sums}
 
 
+def _shared_days(items: DataFrame) -> DataFrame:
+    """On how many store-days of a period each two products of ``items`` were sold together.
+
+    The products of a basket are dealt into ``PAIR_GROUPS`` groups, and every
+    two groups of a basket move as one row to the task that counts their
+    pairs.  Single pairs are never shuffled, of which a store-day with many
+    products has a great many.
+    """
+    basket = [*PERIOD_KEY, "store_id", "day"]
+    group = F.pmod(F.xxhash64("product_id"), F.lit(PAIR_GROUPS)).alias("group")
+    groups = items.groupBy(*basket, group).agg(F.collect_list("product_id").alias("products"))
+    others = groups.select(*basket, F.col("group").alias("other_group"), F.col("products").alias("others"))
+    dealt = [*PERIOD_KEY, "group", "other_group"]
+    met = groups.join(others, basket).where("other_group >= group").select(*dealt, "products", "others").repartition(*dealt)
+    one, other = F.col("one"), F.col("other")
+    pairs = (met.select(*dealt, F.explode("products").alias("one"), "others").select(*dealt, "one", F.explode("others").alias("other"))
+             .where((one < other) | ((one > other) & (F.col("group") < F.col("other_group")))))
+    return (pairs.select(*dealt, F.least(one, other).alias("product_a"), F.greatest(one, other).alias("product_b"))
+            .groupBy(*dealt, "product_a", "product_b").agg(F.count(F.lit(1)).alias("shared_days")).drop("group", "other_group"))
+
+
 def co_purchases(rows: DataFrame, n: int = TOP_N, amount: str = "sale_amount") -> DataFrame:
     """Product pairs sold on the most store-days per period, with their lift.
 
@@ -158,24 +181,28 @@ def co_purchases(rows: DataFrame, n: int = TOP_N, amount: str = "sale_amount") -
     ``lift`` compares the shared days with what the days of either product
     would give by chance.
 
-    A store-day with many products has a great many pairs, so its products
-    are dealt into groups of ``PAIR_GROUP``, and every two groups of a basket
-    are paired by a row of their own.
+    Pairs of the most sold products are counted first.  The ``n``-th best of
+    them is a floor for the ranking: a product sold on fewer days cannot be
+    in a ranked pair, so the pairs of such products are not counted.
     """
     sold = measured(rows, amount).where("sold AND store_id IS NOT NULL AND product_id IS NOT NULL")
-    items = checkpointed(sold.select(*PERIOD_KEY, "store_id", "day", "product_id").distinct())
-    basket = [*PERIOD_KEY, "store_id", "day"]
-    days = items.groupBy(*PERIOD_KEY, "product_id").agg(F.count(F.lit(1)).alias("days"))
-    baskets = items.select(*basket).distinct().groupBy(*PERIOD_KEY).agg(F.count(F.lit(1)).alias("baskets"))
-
-    place = F.floor((F.row_number().over(Window.partitionBy(*basket).orderBy("product_id")) - 1) / PAIR_GROUP)
-    groups = items.withColumn("group", place).groupBy(*basket, "group").agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-    later = groups.select(*basket, F.col("group").alias("later_group"), F.col("products").alias("later"))
-    pairs = groups.join(later, basket).where(F.col("later_group") >= F.col("group"))
-    pairs = pairs.select(*PERIOD_KEY, F.explode("products").alias("product_a"), "later").select(
-        *PERIOD_KEY, "product_a", F.explode("later").alias("product_b")).where("product_a < product_b")
-    shared = pairs.groupBy(*PERIOD_KEY, "product_a", "product_b").agg(F.count(F.lit(1)).alias("shared_days"))
-    ranked = top_k(shared, [F.desc("shared_days"), F.col("product_a"), F.col("product_b")], n)
+    items = saved(sold.select(*PERIOD_KEY, "store_id", "day", "product_id").distinct(), "baskets")
+    product = [*PERIOD_KEY, "product_id"]
+    days = saved(items.groupBy(*product).agg(F.count(F.lit(1)).alias("days")), "product-days")
+    baskets = items.select(*PERIOD_KEY, "store_id", "day").distinct().groupBy(*PERIOD_KEY).agg(F.count(F.lit(1)).alias("baskets"))
+
+    best = F.desc("shared_days")
+    leaders = top_k(days, [F.desc("days"), F.col("product_id")], max(LEADERS, n)).select(*product)
+    leading = top_k(_shared_days(items.join(F.broadcast(leaders), product, "left_semi")), [best], n)
+    floors = checkpointed(leading.groupBy(*PERIOD_KEY).agg(F.min("shared_days").alias("floor"), F.count(F.lit(1)).alias("pairs"))
+                          .where(F.col("pairs") == n).drop("pairs"))
+
+    def reaching(counted: DataFrame, count: str) -> DataFrame:
+        return (counted.join(F.broadcast(floors), PERIOD_KEY, "left")
+                .where(F.col(count) >= F.coalesce("floor", F.lit(1))).drop("floor"))
+
+    shared = reaching(_shared_days(items.join(reaching(days, "days"), product, "left_semi")), "shared_days")
+    ranked = top_k(shared, [best, F.col("product_a"), F.col("product_b")], n)
     for side in ("a", "b"):
         own = days.select(*PERIOD_KEY, F.col("product_id").alias(f"product_{side}"), F.col("days").alias(f"days_{side}"))
         ranked = ranked.join(own, [*PERIOD_KEY, f"product_{side}"])
