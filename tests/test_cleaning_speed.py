@@ -7,6 +7,7 @@ import re
 
 from tillroll.functions.dates import parse_sale_date
 from tillroll.operators import cleaning
+from tillroll.plans import cleaning_jobs
 
 # The JVM runs longer methods uncompiled.
 COMPILED_BYTES = 8000
@@ -37,3 +38,16 @@ def test_dates_of_every_form(spark):
     }
     found = spark.createDataFrame([(text,) for text in expected], "raw string").select("raw", parse_sale_date("raw")).collect()
     assert dict(map(tuple, found)) == expected
+
+
+def test_column_kinds_use_the_written_status(spark, tmp_path, monkeypatch):
+    lines = {1: ["date,sale_amount,note", "2024-01-01,3,good"], 2: ["sale_amount", "3"]}
+    rows = [(upload, f"{upload}.csv", dt.datetime(2024, 1, 1), n, line) for upload, file in lines.items() for n, line in enumerate(file)]
+    schema = "upload_id long, source_file string, received_at timestamp_ntz, line_no long, line string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/raw_upload_lines.parquet")
+    split_before = []
+    status = cleaning.upload_status
+    monkeypatch.setattr(cleaning, "upload_status", lambda raw, lines=None: split_before.append(lines is not None) or status(raw, lines))
+    found = {tuple(row) for row in cleaning_jobs.sales_table_columns(spark, str(tmp_path)).collect()}
+    assert found == {("date", "timestamp", 1), ("sale_amount", "number", 1), ("note", "text", 1)}
+    assert split_before == [True]
