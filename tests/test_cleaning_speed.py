@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from tillroll.functions.dates import parse_sale_date
 from tillroll.operators import cleaning
 from tillroll.plans import cleaning_jobs
@@ -13,15 +15,19 @@ from tillroll.plans import cleaning_jobs
 COMPILED_BYTES = 8000
 
 
+def _upload(spark, lines):
+    return spark.createDataFrame([(1, "a.csv", dt.datetime(2024, 1, 1), n, line) for n, line in enumerate(lines)],
+                                 "upload_id long, source_file string, received_at timestamp_ntz, line_no long, line string")
+
+
 def test_methods_that_read_upload_lines_can_be_compiled(spark, capsys):
-    raw = spark.createDataFrame(
-        [(1, "a.csv", dt.datetime(2024, 1, 1), n, line) for n, line in enumerate(["date,sale_amount", "2024-01-01,3"])],
-        "upload_id long, source_file string, received_at timestamp_ntz, line_no long, line string")
+    raw = _upload(spark, ["date,sale_amount", "2024-01-01,3"])
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         cleaning.line_values(raw).explain("codegen")
         cleaning.filled_dates(cleaning.data_lines(raw)).explain("codegen")
+        cleaning.with_fields(cleaning.data_lines(raw), cleaning.KNOWN_COLUMNS).explain("codegen")
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
@@ -51,3 +57,11 @@ def test_column_kinds_use_the_written_status(spark, tmp_path, monkeypatch):
     found = {tuple(row) for row in cleaning_jobs.sales_table_columns(spark, str(tmp_path)).collect()}
     assert found == {("date", "timestamp", 1), ("sale_amount", "number", 1), ("note", "text", 1)}
     assert split_before == [True]
+
+
+def test_fields_with_and_without_quotes(spark):
+    raw = _upload(spark, ["date,city,quantity", '2024-01-01,"a, ""b""",3', "2024-01-02,,NA", "2024-01-03", ",,"])
+    found = cleaning.with_fields(cleaning.data_lines(raw), ["city", "quantity", "date", "discount"], "").orderBy("line_no")
+    assert [tuple(row) for row in found.select("city", "quantity", "date", "discount", F.size("fields")).collect()] == [
+        ('a, "b"', "3", "2024-01-01", None, 3), (None, None, "2024-01-02", None, 3),
+        (None, None, "2024-01-03", None, 1), (None, None, None, None, 3)]
