@@ -65,3 +65,9 @@ def test_fields_with_and_without_quotes(spark):
     assert [tuple(row) for row in found.select("city", "quantity", "date", "discount", F.size("fields")).collect()] == [
         ('a, "b"', "3", "2024-01-01", None, 3), (None, None, "2024-01-02", None, 3),
         (None, None, "2024-01-03", None, 1), (None, None, None, None, 3)]
+
+
+def test_later_steps_read_only_their_columns_of_the_saved_lines(spark):
+    values = cleaning.line_values(_upload(spark, ["date,sale_amount", "2024-01-01,3"]), checkpoint=True)
+    plan = values.select("upload_id", "n_fields")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<upload_id:bigint,n_fields:int>" in plan
