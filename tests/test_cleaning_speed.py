@@ -71,3 +71,10 @@ def test_later_steps_read_only_their_columns_of_the_saved_lines(spark):
     values = cleaning.line_values(_upload(spark, ["date,sale_amount", "2024-01-01,3"]), checkpoint=True)
     plan = values.select("upload_id", "n_fields")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<upload_id:bigint,n_fields:int>" in plan
+
+
+def test_duplicates_are_joined_by_a_hash(spark):
+    raw = _upload(spark, ["date,sale_amount", "2024-01-01,3", "2024-01-01,4", "2024-01-01,3.0", "2024-01-01,"])
+    marks = cleaning.duplicate_marks(cleaning.cleaned_lines(cleaning.line_values(raw)))
+    assert re.search(r"Join \[hash#\d+L, ", marks._jdf.queryExecution().executedPlan().toString())
+    assert sorted(map(tuple, marks.collect())) == [(1, 1, 1, True), (1, 2, 2, True), (1, 3, 1, False), (1, 4, 4, True)]
