@@ -78,3 +78,15 @@ def test_duplicates_are_joined_by_a_hash(spark):
     marks = cleaning.duplicate_marks(cleaning.cleaned_lines(cleaning.line_values(raw)))
     assert re.search(r"Join \[hash#\d+L, ", marks._jdf.queryExecution().executedPlan().toString())
     assert sorted(map(tuple, marks.collect())) == [(1, 1, 1, True), (1, 2, 2, True), (1, 3, 1, False), (1, 4, 4, True)]
+
+
+def test_audit_cleans_the_lines_once(spark, tmp_path):
+    raw = _upload(spark, ["date,sale_amount", "2024-01-01,3", "2024-01-01,3", "2024-01-01,"])
+    raw.write.parquet(f"{tmp_path}/raw_upload_lines.parquet")
+
+    def windows(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Window [")
+
+    audit = cleaning_jobs.cleaning_audit(spark, str(tmp_path))
+    assert windows(audit) == windows(cleaning.cleaned_lines(cleaning.line_values(raw, checkpoint=True)))
+    assert [tuple(row) for row in audit.collect()] == [(1, "ok", 3, 2, 0, 1, 0, 1)]
