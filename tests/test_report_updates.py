@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tests.conftest import data_dir, rows_of_spark
-from tillroll.operators import bundle, periods
+from tillroll.operators import analyses, bundle, periods
 from tillroll.plans import report_run, report_updates
 from tillroll.sources.tables import read_table
 
@@ -74,3 +74,15 @@ def test_due_periods_of_given_tables(spark):
         new = {r[:2]: r[2:] for r in rows_of_spark(bundle.period_bundle(after, mode, bounds))}
         changed = {(r.report_type, r.report_date) for r in got.where(f"changed AND report_type = '{mode}'").collect()}
         assert changed == {key for key, value in new.items() if old.get(key) != value}
+
+
+def test_sums_of_products_do_not_grow_with_stores(spark):
+    # Made-up sales: product 1 in 40 stores on each of two days, product 2 in an unknown store, product 3 given away.
+    rows = [(f"2024-01-0{day}", 1, store, 1, 2.0) for day in (1, 2) for store in range(40)] * 2
+    rows += [("2024-01-01", 2, None, 1, 1.0), ("2024-01-01", 3, 1, 1, 0.0)]
+    sales = spark.createDataFrame(rows, "dt string, product_id bigint, store_id bigint, city_id bigint, sale_amount double")
+    sums = analyses.all_daily_sums(sales, ["products"])
+    assert sums["products"].count() == 4
+    found = analyses.from_daily_sums(sums, "monthly", periods.collect_bounds(sales))
+    assert [tuple(r)[2:] for r in found["store_day_reach"].orderBy("rank").collect()] == [(1, 1, 80), (2, 2, 0)]
+    assert [tuple(r)[2:] for r in found["top_sellers"].orderBy("rank").collect()] == [(1, 1, 320.0), (2, 2, 1.0), (3, 3, 0.0)]

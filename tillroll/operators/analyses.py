@@ -57,6 +57,18 @@ def daily_sums(rows: DataFrame, kind: str, amount: str = "sale_amount") -> DataF
         F.sum("cents").alias("cents"), F.sum("n").alias("n"), F.bool_or("sold").alias("sold"))
 
 
+def product_days(rows: DataFrame, amount: str = "sale_amount") -> DataFrame:
+    """Sums per ``day`` and product over all stores; ``stores`` counts those that sold it.
+
+    Store-days never repeat from one day to the next, so a period's number is
+    the sum of its days' numbers.  There are at most as many rows as products
+    on every day, however many sales there are.
+    """
+    return measured(rows, amount).groupBy("day", "product_id").agg(
+        F.sum("cents").alias("cents"), F.sum("n").alias("n"), F.bool_or("sold").alias("sold"),
+        F.count_distinct(F.when(F.col("sold"), F.col("store_id"))).alias("stores"))
+
+
 def _total() -> Column:
     return cents_to_value(F.sum("cents"))
 
@@ -118,11 +130,15 @@ def store_day_reach(rows: DataFrame, n: int = TOP_N, amount: str = "sale_amount"
 
     The distinct pairs are formed by a grouping on (period, product, store,
     day) first, which pre-aggregates map-side, then counted per product; a
-    null store is a pair that does not count.
+    null store is a pair that does not count.  ``product_days`` have the
+    pairs of each day counted already.
     """
-    pairs = (measured(rows, amount).where("sold")
-             .select(*PERIOD_KEY, "product_id", "store_id", "day").distinct())
-    counts = pairs.groupBy(*PERIOD_KEY, "product_id").agg(F.count("store_id").alias("product_days"))
+    sold = measured(rows, amount).where("sold")
+    if "stores" in rows.columns:
+        counts = sold.groupBy(*PERIOD_KEY, "product_id").agg(F.sum("stores").alias("product_days"))
+    else:
+        pairs = sold.select(*PERIOD_KEY, "product_id", "store_id", "day").distinct()
+        counts = pairs.groupBy(*PERIOD_KEY, "product_id").agg(F.count("store_id").alias("product_days"))
     ranked = top_k(counts, [F.col("product_days").desc(), F.col("product_id").asc_nulls_last()], n)
     return ranked.select(*PERIOD_KEY, F.col("rank").cast("int"), "product_id", "product_days")
 
@@ -142,9 +158,14 @@ SUMS_FOR = {"top_sellers": "products", "holiday_sales": "conditions", "weather_i
             "discount_impact": "conditions", "sales_by_city": "cities", "store_day_reach": "products"}
 
 
-def all_daily_sums(sales: DataFrame, kinds: Sequence[str] = tuple(SUM_KEYS)) -> dict[str, DataFrame]:
-    """Daily sums of the valid rows of ``sales``, saved: one scan for each kind, however many analyses follow."""
-    return {kind: checkpointed(daily_sums(valid_rows(sales), kind)) for kind in kinds}
+def all_daily_sums(sales: DataFrame, kinds: Sequence[str] = tuple(SUM_KEYS), by_store: bool = False) -> dict[str, DataFrame]:
+    """Daily sums of the valid rows of ``sales``, saved: one scan for each kind, however many analyses follow.
+
+    Those of products are ``product_days``, unless they are to be added to
+    others later: then ``by_store`` keeps the stores apart.
+    """
+    rows = valid_rows(sales)
+    return {kind: checkpointed(product_days(rows) if kind == "products" and not by_store else daily_sums(rows, kind)) for kind in kinds}
 
 
 def from_daily_sums(sums: Mapping[str, DataFrame], mode: str, bounds: Bounds) -> dict[str, DataFrame]:

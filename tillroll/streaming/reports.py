@@ -99,7 +99,7 @@ def _refresh(stream: DataFrame, out: str, checkpoint: str, modes: Sequence[str],
         return report(sums, mode, bounds).withColumn("year", F.substring("report_date", 1, 4))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = analyses.all_daily_sums(batch, kinds)
+        arrived = analyses.all_daily_sums(batch, kinds, by_store=True)
         before, own = (f"{bounds_log}/batch_id={i}" for i in (batch_id - 1, batch_id))
         old = spark.read.schema(BOUNDS_SCHEMA).parquet(before).first() if upsert.table_exists(spark, before) else None
         old_lo, old_hi = old or (None, None)
