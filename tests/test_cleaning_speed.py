@@ -67,6 +67,23 @@ def test_fields_with_and_without_quotes(spark):
         (None, None, "2024-01-03", None, 1), (None, None, None, None, 3)]
 
 
+def test_lines_meet_their_header_where_they_are(spark):
+    raw = _upload(spark, ["Quantity,dt,city", '"1,5",2024-01-01,"o""fallon"', "1e3,,", "1d,2024-01-02", " 4 ,x,NA"])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        values = cleaning.line_values(raw)
+        plan = values._jdf.queryExecution().executedPlan().toString()
+        found = values.orderBy("line_no").select("quantity", "raw", "city", "hours_sale", "n_fields").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not re.search(r"Exchange.*\n[^a-zA-Z]*Project \[.*fields", plan)
+    assert re.search(r"HashJoin \[upload_id#\d+L, block#\d+L\]", plan)
+    assert [tuple(row) for row in found] == [
+        (None, "2024-01-01", 'O"Fallon', None, 3), (1000.0, None, "Unknown", None, 3), (None, "2024-01-02", "Unknown", None, 2),
+        (4.0, "x", "Unknown", None, 3)]
+
+
 def test_later_steps_read_only_their_columns_of_the_saved_lines(spark):
     values = cleaning.line_values(_upload(spark, ["date,sale_amount", "2024-01-01,3"]), checkpoint=True)
     plan = values.select("upload_id", "n_fields")._jdf.queryExecution().executedPlan().toString()

@@ -56,6 +56,15 @@ def test_restated_periods(spark):
     ]
 
 
+def test_restated_periods_read_the_day_of_each_key_once(spark, monkeypatch):
+    sales = spark.range(20).selectExpr("'2024-02-01' AS dt", "1.0D AS sale_amount")
+    saved = []
+    monkeypatch.setattr(periods, "checkpointed", lambda df: saved.append(df) or df.checkpoint())
+    assert periods.restated(sales, sales.unionByName(sales)).count() == 2
+    assert [df.count() for df in saved] == [2]
+    assert "as date" not in saved[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_latest_runs_is_idempotent(spark):
     sales = read_table(spark, data_dir("odd"), "cleaned_sales")
     once = sink.latest_runs(sales)

@@ -157,9 +157,12 @@ def restated(before: DataFrame, after: DataFrame, dt: str = "dt", amount: str =
     period bounds and both kinds of period need.  Days of ``before`` that no
     period of ``after`` holds are left out.
     """
-    days = checkpointed(valid_rows(before, dt).select("day", amount, F.lit("before").alias("side"))
-                        .unionByName(valid_rows(after, dt).select("day", amount, F.lit("after").alias("side")))
-                        .groupBy("day", "side").agg(F.count(F.lit(1)).alias("n"), F.sum(to_cents(amount)).alias("cents")))
+    rows = [sales.select(F.col(dt).cast("string").alias("dt"), amount, F.lit(side).alias("side"))
+            for sales, side in ((before, "before"), (after, "after"))]
+    # Saved first, so that the day is read from each distinct key, not from each row.
+    sums = checkpointed(rows[0].unionByName(rows[1]).groupBy("dt", "side").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(to_cents(amount)).alias("cents")))
+    days = valid_rows(sums).drop("dt")
     bounds = collect_bounds(days.where("side = 'after'").select(F.date_format("day", "yyyy-MM-dd").alias("dt")))
     both = with_period(days, WEEKLY, bounds).unionByName(with_period(days, MONTHLY, bounds))
     held = both.where(F.col("day").between(F.col("period_start"), F.col("period_end"))
